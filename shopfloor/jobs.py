@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.plans import lookups, maintenance, reports
+from shopfloor.plans import lookups, maintenance, quality, reports, revenue
 from shopfloor.sources.tables import RetailTables
 
 # Standard parameters of the parameterised reports.
@@ -107,3 +107,111 @@ def validate_holidays(spark: SparkSession, root: str) -> DataFrame:
 def validate_population_changes(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return maintenance.validate_population_changes(t.change_requests, t.city)
+
+
+# Revenue analyses over priced sales
+
+def daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.daily_store_revenue(tables(spark, root))
+
+
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.monthly_category_revenue(tables(spark, root))
+
+
+def state_year_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.state_year_revenue(tables(spark, root))
+
+
+def store_revenue_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.store_revenue_rank_in_state(tables(spark, root))
+
+
+def store_year_over_year_growth(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.store_year_over_year_growth(tables(spark, root))
+
+
+def monthly_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.monthly_revenue_running_total(tables(spark, root))
+
+
+def store_units_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.store_units_moving_average(tables(spark, root))
+
+
+def holiday_sales_lift(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.holiday_sales_lift(tables(spark, root))
+
+
+def discount_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.discount_share_by_category(tables(spark, root))
+
+
+def campaign_impact_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.campaign_impact_by_category(tables(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.top_products_per_category(tables(spark, root))
+
+
+def product_sales_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.product_sales_concentration(tables(spark, root))
+
+
+def food_amenity_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.food_amenity_revenue(tables(spark, root))
+
+
+def city_band_store_average(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.city_band_store_average(tables(spark, root))
+
+
+def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.weekday_sales_profile(tables(spark, root))
+
+
+def product_sales_span(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.product_sales_span(tables(spark, root))
+
+
+def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_rollup(tables(spark, root))
+
+
+def store_assortment(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.store_assortment(tables(spark, root))
+
+
+# Data quality checks
+
+def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_sales(tables(spark, root))
+
+
+def duplicate_discount_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_discount_keys(tables(spark, root))
+
+
+def store_city_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.store_city_mismatch(tables(spark, root))
+
+
+def uncategorised_products(spark: SparkSession, root: str) -> DataFrame:
+    return quality.uncategorised_products(tables(spark, root))
+
+
+def discount_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.discount_price_anomalies(tables(spark, root))
+
+
+def sale_days_missing_from_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sale_days_missing_from_calendar(tables(spark, root))
+
+
+def assignment_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.assignment_reference_check(tables(spark, root))
+
+
+def campaign_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return quality.campaign_calendar(tables(spark, root))
