@@ -13,8 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.plans import lookups, maintenance, quality, reports, revenue
-from shopfloor.sources.tables import RetailTables
+from shopfloor.plans import lookups, maintenance, materialize, quality, reports, revenue
+from shopfloor.session import new_work_dir
+from shopfloor.sources import ingest
+from shopfloor.sources import tables as retail_tables
+from shopfloor.sources.tables import RetailTables, table_path
 
 # Standard parameters of the parameterised reports.
 DEFAULT_STATE = "CA"
@@ -215,3 +218,60 @@ def assignment_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_calendar(spark: SparkSession, root: str) -> DataFrame:
     return quality.campaign_calendar(tables(spark, root))
+
+
+# Maintenance and materialisation jobs (write under the shared work folder)
+
+def add_holidays(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    out = new_work_dir(spark, "add_holidays")
+    result = materialize.apply_holiday_requests(spark, t.holiday, t.change_requests, out)
+    return materialize.read_holiday_snapshot(spark, result.table_path)
+
+
+def update_populations(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    out = new_work_dir(spark, "update_populations")
+    result = materialize.apply_population_changes(spark, t.city, t.change_requests, out)
+    return materialize.read_city_snapshot(spark, result.table_path)
+
+
+def population_update_then_city_size_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    out = new_work_dir(spark, "population_update")
+    result = materialize.apply_population_changes(spark, t.city, t.change_requests, out)
+    updated = t.replace(city=materialize.read_city_snapshot(spark, result.table_path))
+    start, end = DEFAULT_YEAR_RANGE
+    return reports.revenue_by_city_size(updated, start, end)
+
+
+def change_request_batches(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "change_request_batches")
+    materialize.write_change_request_batches(tables(spark, root).change_requests, out)
+    return materialize.read_change_request_batches(spark, out)
+
+
+def priced_sales(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "priced_sales")
+    materialize.write_priced_sales(tables(spark, root), out)
+    return materialize.read_priced_sales(spark, out)
+
+
+def store_revenue_json_export(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "store_revenue_json")
+    materialize.export_store_revenue_json(tables(spark, root), out)
+    return materialize.read_store_revenue_json(spark, out)
+
+
+def parameterized_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return materialize.parameterized_store_revenue(tables(spark, root), DEFAULT_STATE)
+
+
+def load_retail_tables(spark: SparkSession, root: str) -> DataFrame:
+    return retail_tables.load_retail_tables(spark, root)
+
+
+def ingest_sales(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "ingest_sales")
+    result = ingest.ingest_sales(spark, table_path(root, "sale"), out)
+    return ingest.read_sales_table(spark, result.accepted_path)
