@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.plans import lookups, maintenance, materialize, quality, reports, revenue
+from shopfloor.plans import estimates, lookups, maintenance, materialize, models, quality, reports, revenue
 from shopfloor.session import new_work_dir
 from shopfloor.sources import ingest
 from shopfloor.sources import tables as retail_tables
@@ -275,3 +275,37 @@ def ingest_sales(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "ingest_sales")
     result = ingest.ingest_sales(spark, table_path(root, "sale"), out)
     return ingest.read_sales_table(spark, result.accepted_path)
+
+
+# Approximate answers and models
+
+def approx_distinct_products_per_store(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_products_per_store(tables(spark, root))
+
+
+def approx_daily_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_daily_revenue_quantiles(tables(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_top_products(tables(spark, root))
+
+
+def sampled_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.sampled_category_revenue(tables(spark, root))
+
+
+def demand_factor_fit(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_factor_fit(tables(spark, root))
+
+
+def price_elasticity_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return models.price_elasticity_by_category(tables(spark, root))
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.weekly_demand_forecast(tables(spark, root))
+
+
+def store_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return models.store_segmentation(tables(spark, root))

@@ -1,0 +1,53 @@
+"""Weighted heavy hitters in one pass (Misra-Gries summaries, merged).
+
+Each task sums the weights of the keys it sees and shrinks its table to at
+most ``counters`` keys by subtracting the (counters+1)-th largest sum from
+all and dropping the rest. The summaries of all tasks are then added up by
+key. Every key's estimate is at most its true weight and at least its true
+weight minus W / (counters + 1), where W is the total positive weight, so
+every key holding more than that share is present. Only ``counters`` rows
+per task are shuffled, however many distinct keys there are.
+
+Weights are assumed non-negative; a key's negative partial sums (returns)
+are dropped, which can only raise its estimate by their size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def misra_gries(df: DataFrame, key: str, weight: str, counters: int = 4096) -> DataFrame:
+    """Merged per-task summaries: one row per surviving key with its lower-bound ``estimate``."""
+    key_type = df.schema[key].dataType.simpleString()
+
+    # Defined here so the task closure carries its helpers and needs no import of this package.
+    def _shrink(sums: pd.Series, counters: int) -> pd.Series:
+        positive = sums[sums > 0]
+        if len(positive) <= counters:
+            return positive
+        cut = positive.nlargest(counters + 1).iloc[-1]
+        return positive[positive > cut] - cut
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = pd.Series(dtype="int64")
+        for batch in batches:
+            part = batch.dropna(subset=[weight]).groupby(key)[weight].sum().astype("int64")
+            sums = sums.add(part, fill_value=0).astype("int64")
+            if len(sums) > 4 * counters:
+                sums = _shrink(sums, counters)
+        kept = _shrink(sums, counters)
+        yield pd.DataFrame({key: kept.index.values, "estimate": kept.values.astype("int64")})
+
+    partial = df.select(key, weight).mapInPandas(summarise, f"{key} {key_type}, estimate bigint")
+    return partial.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+
+
+def top_weighted(df: DataFrame, key: str, weight: str, k: int, counters: int = 4096) -> DataFrame:
+    """The k keys with the largest estimated total weight (ties by key)."""
+    summary = misra_gries(df, key, weight, counters)
+    return summary.orderBy(F.col("estimate").desc(), F.col(key).asc()).limit(k)
