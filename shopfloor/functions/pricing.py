@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopfloor.schemas import REVENUE
+
 # Lower edges of city population bands 2, 3 and 4; band 1 lies below the first edge.
 POPULATION_BAND_EDGES = (3_700_000, 6_700_000, 9_000_000)
 
@@ -32,3 +34,24 @@ def population_band(population: Column, edges: Sequence[int] = POPULATION_BAND_E
     for band, edge in enumerate(edges[1:], start=2):
         expr = expr.when(population < edge, F.lit(band))
     return expr.when(population >= edges[-1], F.lit(len(edges) + 1))
+
+
+def revenue_cents(unit_price: Column, quantity: Column) -> Column:
+    """Revenue of a row in whole cents, as a long.
+
+    Prices have two decimals, so price * 100 is an exact integer; summing
+    longs keeps the sums exact and on Spark's fast fixed-width path, where a
+    sum of wide decimals would build a BigDecimal per row. Under ANSI mode
+    (Spark's default) an overflow raises an error instead of wrapping.
+    """
+    return (unit_price * F.lit(100)).cast("long") * quantity.cast("long")
+
+
+def cents_to_revenue(cents: Column) -> Column:
+    """A sum of cents as the exact DECIMAL(38,2) revenue."""
+    return (cents.cast("decimal(38,0)") / F.lit(100)).cast(REVENUE)
+
+
+def sum_revenue(column: str = "revenue_cents") -> Column:
+    """``sum`` of a cents column, returned as DECIMAL(38,2); null when every input is null."""
+    return cents_to_revenue(F.sum(column))

@@ -30,6 +30,11 @@ def category_membership(assign_to: DataFrame, category: DataFrame) -> DataFrame:
     return assign_to.join(known, "category_name", "left_semi").select("pid", "category_name").distinct()
 
 
+def membership(t) -> DataFrame:
+    """Category membership of the bundle's products, broadcast when assign_to is small."""
+    return t.broadcast_if_small(category_membership(t.assign_to, t.category), "assign_to")
+
+
 def pids_in_category(assign_to: DataFrame, category_name: str) -> DataFrame:
     """Distinct pids with an assign_to row naming the category (exact match)."""
     return assign_to.where(F.col("category_name") == F.lit(category_name)).select("pid").distinct()

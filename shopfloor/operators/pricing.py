@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.pricing import coalesce_price, positive_discount_price
+from shopfloor.functions.pricing import coalesce_price, positive_discount_price, revenue_cents
 from shopfloor.schemas import MONEY, REVENUE
 
 
@@ -42,7 +42,8 @@ def price_sales_positive(
     """Sales priced by the store rule.
 
     Columns: every column of ``sale``, then ``retail_price``, ``dis_price``
-    (of the match, or null), ``unit_price``, ``discounted`` and ``revenue``.
+    (of the match, or null), ``unit_price``, ``discounted``, ``revenue`` and
+    ``revenue_cents`` (the same revenue as an exact long, for fast sums).
     """
     discounts = calendar_discounts(have_discount, sale_date).select("pid", "time_stamp", "dis_price")
     priced = _with_retail(sale, product).join(discounts, ["pid", "time_stamp"], "left")
@@ -54,13 +55,14 @@ def price_sales_positive(
         unit_price.alias("unit_price"),
         F.coalesce(F.col("dis_price") > 0, F.lit(False)).alias("discounted"),
         (unit_price * F.col("quantity")).cast(REVENUE).alias("revenue"),
+        revenue_cents(unit_price, F.col("quantity")).alias("revenue_cents"),
     )
 
 
 def price_sales_coalesce(sale: DataFrame, product: DataFrame, have_discount: DataFrame) -> DataFrame:
     """Sales priced by the cross-tab rule: ``coalesce(dis_price, retail_price)``.
 
-    Columns: every column of ``sale``, then ``unit_price`` and ``revenue``.
+    Columns: every column of ``sale``, then ``unit_price``, ``revenue`` and ``revenue_cents``.
     """
     discounts = have_discount.select("pid", "time_stamp", "dis_price")
     priced = _with_retail(sale, product).join(discounts, ["pid", "time_stamp"], "left")
@@ -69,6 +71,7 @@ def price_sales_coalesce(sale: DataFrame, product: DataFrame, have_discount: Dat
         *sale.columns,
         unit_price.alias("unit_price"),
         (unit_price * F.col("quantity")).cast(REVENUE).alias("revenue"),
+        revenue_cents(unit_price, F.col("quantity")).alias("revenue_cents"),
     )
 
 
@@ -76,8 +79,8 @@ PRICED_SALES_COLUMNS = ("store_number", "pid", "time_stamp", "quantity", "unit_p
 
 
 def priced_sales(sale: DataFrame, product: DataFrame, have_discount: DataFrame, sale_date: DataFrame) -> DataFrame:
-    """Every sale of a known product with its store-rule unit price and revenue."""
-    return price_sales_positive(sale, product, have_discount, sale_date).select(*PRICED_SALES_COLUMNS)
+    """Every sale of a known product with its store-rule unit price and revenue (plus ``revenue_cents``)."""
+    return price_sales_positive(sale, product, have_discount, sale_date).select(*PRICED_SALES_COLUMNS, "revenue_cents")
 
 
 def discounted_sales(sale: DataFrame, product: DataFrame, have_discount: DataFrame) -> DataFrame:

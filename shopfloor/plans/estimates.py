@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.heavy_hitters import top_weighted
-from shopfloor.operators.joins import category_membership
+from shopfloor.operators.joins import membership
 from shopfloor.operators.pricing import price_sales_positive
 from shopfloor.plans.revenue import daily_store_revenue
 from shopfloor.schemas import REVENUE
@@ -71,13 +71,13 @@ def sampled_category_revenue(t: RetailTables, fraction: float = 0.01, seed: int
     rows = t.sale.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     drawn = rows.join(members, "pid").where(
         _uniform(F.lit(seed), F.col("_file"), F.col("_row"), F.col("category_name")) < F.lit(fraction)
     )
     priced = price_sales_positive(drawn, t.product, t.have_discount, t.sale_date)
     per_group = priced.groupBy("category_name", F.year("time_stamp").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("sampled_rows"), F.sum("revenue").alias("_revenue")
+        F.count(F.lit(1)).alias("sampled_rows"), F.sum("revenue_cents").alias("_cents")
     )
-    estimate = (F.col("_revenue") / F.lit(fraction)).cast(REVENUE)
+    estimate = (F.col("_cents").cast("double") / F.lit(100.0 * fraction)).cast(REVENUE)
     return per_group.select("category_name", "year", "sampled_rows", estimate.alias("est_revenue"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_index, month_label, month_range, year_range
-from shopfloor.functions.pricing import population_band
+from shopfloor.functions.pricing import cents_to_revenue, population_band, sum_revenue
 from shopfloor.operators.aggregates import pivot_complete, rank_leaders, top_and_bottom
 from shopfloor.operators.joins import campaign_days, pids_in_category
 from shopfloor.operators.pricing import (
@@ -136,7 +136,7 @@ def yearly_store_revenue(t: RetailTables, stores: DataFrame | None = None) -> Da
     sales = t.sale if stores is None else t.sale.join(stores.select("store_number"), "store_number", "left_semi")
     priced = price_sales_positive(sales, t.product, t.have_discount, t.sale_date)
     return priced.groupBy("store_number", F.year("time_stamp").alias("sales_year")).agg(
-        F.sum("revenue").cast(REVENUE).alias("revenue")
+        sum_revenue().alias("revenue")
     )
 
 
@@ -199,7 +199,8 @@ def city_size_sales(t: RetailTables, sales: DataFrame | None = None) -> DataFram
     located = t.store.select("store_number", "city_name", "state").join(
         t.city.select("city_name", "state", "population"), ["city_name", "state"]
     )
-    sales = (t.sale if sales is None else sales).join(located.select("store_number", "population"), "store_number")
+    located = t.broadcast_if_small(located.select("store_number", "population"), "store")
+    sales = (t.sale if sales is None else sales).join(located, "store_number")
     priced = price_sales_coalesce(sales, t.product, t.have_discount)
     return priced.withColumn("band", population_band(F.col("population")))
 
@@ -213,9 +214,9 @@ def revenue_by_city_size(t: RetailTables, start_year: int, end_year: int) -> Dat
 
 
 def _revenue_crosstab(df: DataFrame, row, column: str, values) -> DataFrame:
-    table = pivot_complete(df, row, column, values, "revenue")
+    table = pivot_complete(df, row, column, values, "revenue_cents")
     return table.select(
-        *[c if not c.startswith("revenue_") else F.col(c).cast(REVENUE).alias(c) for c in table.columns]
+        *[c if not c.startswith("revenue_") else cents_to_revenue(F.col(c)).alias(c) for c in table.columns]
     )
 
 
@@ -252,6 +253,7 @@ def restaurant_impact(t: RetailTables) -> DataFrame:
     """
     known = t.category.select("category_name").distinct()
     categories = t.assign_to.join(known, "category_name", "left_semi").select("pid", "category_name")
+    categories = t.broadcast_if_small(categories, "assign_to")
     sales = t.sale.join(t.store.select("store_number", "restaurant"), "store_number").join(categories, "pid")
     grouped = sales.groupBy("category_name", "restaurant").agg(F.sum("quantity").alias("quantity_sold"))
     return grouped.orderBy(F.col("category_name"), F.col("restaurant").asc_nulls_last()).select(
@@ -265,7 +267,7 @@ def campaign_units_per_product(t: RetailTables) -> DataFrame:
     """Discounted units per product on and off campaign days (no cut)."""
     sales = discounted_sales(t.sale, t.product, t.have_discount)
     days = campaign_days(t.have_camp, t.sale_date).select("time_stamp", F.lit(True).alias("_campaign"))
-    flagged = sales.join(F.broadcast(days), "time_stamp", "left")
+    flagged = sales.join(t.broadcast_if_small(days, "have_camp"), "time_stamp", "left")
     per_product = flagged.groupBy("pid").agg(
         F.sum("quantity").alias("_total"),
         F.sum(F.when(F.col("_campaign"), F.col("quantity")).otherwise(0)).alias("sold_during_campaign"),

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_label
+from shopfloor.functions.pricing import sum_revenue
 from shopfloor.operators.aggregates import top_k_per_group
-from shopfloor.operators.joins import campaign_days, category_membership
+from shopfloor.operators.joins import campaign_days, membership
 from shopfloor.operators.pricing import discounted_sales, priced_sales
 from shopfloor.plans.reports import city_size_sales, yearly_store_revenue
 from shopfloor.schemas import REVENUE
@@ -30,20 +31,20 @@ def daily_store_revenue(t: RetailTables) -> DataFrame:
     """Units and revenue of each store on each day it sold something."""
     return store_priced_sales(t).groupBy("store_number", "time_stamp").agg(
         F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("revenue").cast(REVENUE).alias("revenue"),
+        sum_revenue().alias("revenue"),
     )
 
 
 def monthly_category_revenue(t: RetailTables) -> DataFrame:
     """Units and revenue per category and 'YYYY-MM' month; a product counts in each of its categories."""
     per_product = store_priced_sales(t).groupBy("pid", month_label(F.col("time_stamp")).alias("month")).agg(
-        F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("_rows")
+        F.sum("quantity").alias("units"), F.sum("revenue_cents").alias("revenue_cents")
     )
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     return (
         per_product.join(members, "pid")
         .groupBy("category_name", "month")
-        .agg(F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast(REVENUE).alias("revenue"))
+        .agg(F.sum("units").cast("bigint").alias("units"), sum_revenue().alias("revenue"))
     )
 
 
@@ -100,7 +101,7 @@ def store_year_over_year_growth(t: RetailTables) -> DataFrame:
 def monthly_revenue_running_total(t: RetailTables) -> DataFrame:
     """Chain revenue per month and its running total within the calendar year."""
     monthly = store_priced_sales(t).groupBy(month_label(F.col("time_stamp")).alias("month")).agg(
-        F.sum("revenue").cast(REVENUE).alias("revenue")
+        sum_revenue().alias("revenue")
     )
     year_so_far = (
         Window.partitionBy(F.substring("month", 1, 4))
@@ -160,7 +161,7 @@ def discount_share_by_category(t: RetailTables) -> DataFrame:
         F.sum("quantity").alias("total_units"),
         F.sum(F.when(F.col("discounted"), F.col("quantity")).otherwise(0)).alias("discounted_units"),
     )
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     per_category = per_product.join(members, "pid").groupBy("category_name").agg(
         F.sum("total_units").cast("bigint").alias("total_units"),
         F.sum("discounted_units").cast("bigint").alias("discounted_units"),
@@ -175,7 +176,7 @@ def campaign_flagged_sales(t: RetailTables) -> DataFrame:
     """Discounted sales of known products with ``on_campaign`` telling whether a campaign ran that day."""
     days = campaign_days(t.have_camp, t.sale_date).select("time_stamp", F.lit(True).alias("on_campaign"))
     sales = discounted_sales(t.sale, t.product, t.have_discount)
-    flagged = sales.join(F.broadcast(days), "time_stamp", "left")
+    flagged = sales.join(t.broadcast_if_small(days, "have_camp"), "time_stamp", "left")
     return flagged.withColumn("on_campaign", F.coalesce(F.col("on_campaign"), F.lit(False)))
 
 
@@ -185,7 +186,7 @@ def campaign_impact_by_category(t: RetailTables) -> DataFrame:
         F.sum(F.when(F.col("on_campaign"), F.col("quantity")).otherwise(0)).alias("during"),
         F.sum(F.when(~F.col("on_campaign"), F.col("quantity")).otherwise(0)).alias("outside"),
     )
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     per_category = per_product.join(members, "pid").groupBy("category_name").agg(
         F.sum("during").cast("bigint").alias("sold_during_campaign"),
         F.sum("outside").cast("bigint").alias("sold_outside_campaign"),
@@ -197,12 +198,12 @@ def campaign_impact_by_category(t: RetailTables) -> DataFrame:
 
 def product_revenue(t: RetailTables) -> DataFrame:
     """Revenue per product over priced sales."""
-    return store_priced_sales(t).groupBy("pid").agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
+    return store_priced_sales(t).groupBy("pid").agg(sum_revenue().alias("revenue"))
 
 
 def top_products_per_category(t: RetailTables, k: int = 10) -> DataFrame:
     """The k products with the highest revenue in each category (ties by pid, nulls last)."""
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     ranked = product_revenue(t).join(members, "pid")
     top = top_k_per_group(ranked, "category_name", "revenue", "pid", k)
     return top.join(t.product.select("pid", "product_name"), "pid").select(
@@ -213,21 +214,21 @@ def top_products_per_category(t: RetailTables, k: int = 10) -> DataFrame:
 def product_sales_concentration(t: RetailTables) -> DataFrame:
     """Each product's share of all sale rows and of all units.
 
-    The chain totals are a one-row global aggregate, broadcast to every
-    task; the per-product counts are partially aggregated, so a product with
-    a large share of the rows costs no more than any other.
+    The chain totals are scalar subqueries, computed once and inlined into
+    the projection; the per-product counts are partially aggregated, so a
+    product with a large share of the rows costs no more than any other.
     """
     per_product = t.sale.groupBy("pid").agg(
         F.count(F.lit(1)).alias("sale_rows"), F.sum("quantity").alias("units")
     )
-    totals = t.sale.agg(F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"))
-    joined = per_product.crossJoin(F.broadcast(totals))
-    return joined.select(
+    all_rows = t.sale.agg(F.count(F.lit(1))).scalar()
+    all_units = t.sale.agg(F.sum("quantity")).scalar()
+    return per_product.select(
         "pid",
         "sale_rows",
-        (F.col("sale_rows") / F.col("_rows")).alias("row_share"),
+        (F.col("sale_rows") / all_rows).alias("row_share"),
         F.col("units").cast("bigint").alias("units"),
-        F.when(F.col("_units") != 0, F.col("units") / F.col("_units")).alias("unit_share"),
+        F.when(all_units != 0, F.col("units") / all_units).alias("unit_share"),
     )
 
 
@@ -248,10 +249,10 @@ def city_band_store_average(t: RetailTables) -> DataFrame:
     """Per year and city population band: selling stores, revenue and revenue per store."""
     banded = city_size_sales(t).where(F.col("band").isNotNull())
     per_store = banded.groupBy("store_number", "band", F.year("time_stamp").alias("year")).agg(
-        F.sum("revenue").alias("revenue")
+        F.sum("revenue_cents").alias("revenue_cents")
     )
     per_band = per_store.groupBy(F.col("year").cast("int").alias("year"), F.col("band").cast("int").alias("band")).agg(
-        F.count(F.lit(1)).alias("stores"), F.sum("revenue").cast(REVENUE).alias("revenue")
+        F.count(F.lit(1)).alias("stores"), sum_revenue().alias("revenue")
     )
     return per_band.withColumn("revenue_per_store", F.col("revenue").cast("double") / F.col("stores"))
 
@@ -260,7 +261,7 @@ def weekday_sales_profile(t: RetailTables) -> DataFrame:
     """Units per ISO weekday (1 = Monday) and category, averaged over the calendar's days of that weekday."""
     weekday = (F.weekday(F.col("time_stamp")) + 1).alias("weekday")
     per_product = t.sale.groupBy("pid", weekday).agg(F.sum("quantity").alias("units"))
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     per_category = per_product.join(members, "pid").groupBy("category_name", "weekday").agg(
         F.sum("units").cast("bigint").alias("units")
     )
@@ -301,13 +302,13 @@ def revenue_rollup(t: RetailTables) -> DataFrame:
     """Revenue by state, category and year with every subtotal level and a grand total."""
     priced = store_priced_sales(t).join(t.store.select("store_number", "state"), "store_number")
     per_product = priced.groupBy("state", "pid", F.year("time_stamp").alias("year")).agg(
-        F.sum("revenue").alias("revenue")
+        F.sum("revenue_cents").alias("revenue_cents")
     )
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     rolled = (
         per_product.join(members, "pid")
         .rollup("state", "category_name", "year")
-        .agg(F.sum("revenue").cast(REVENUE).alias("revenue"), F.grouping_id().alias("_gid"))
+        .agg(sum_revenue().alias("revenue"), F.grouping_id().alias("_gid"))
     )
     level = F.lit(None).cast("string")
     for gid, name in ROLLUP_LEVELS.items():
@@ -319,7 +320,7 @@ def store_assortment(t: RetailTables) -> DataFrame:
     """Per store and year: distinct products sold and distinct known categories they span."""
     sold = t.sale.select("store_number", F.year("time_stamp").alias("year"), "pid").distinct()
     products = sold.groupBy("store_number", "year").agg(F.count(F.lit(1)).alias("products"))
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     categories = (
         sold.join(members, "pid")
         .select("store_number", "year", "category_name")

@@ -51,29 +51,88 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), name)
 
 
+# Tables that join the sales as lookups; they are broadcast when proven small.
+LOOKUP_TABLES = frozenset(
+    {"have_discount", "product", "assign_to", "category", "store", "city", "sale_date", "ad_camp", "have_camp", "holiday"}
+)
+# Largest lookup table (rows) that is broadcast to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 1_000_000
+
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    """(path, total bytes, newest modification time) of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    newest = fs.getFileStatus(hadoop_path).getModificationTime()
+    return (path, summary.getLength(), summary.getFileCount(), newest)
+
+
+def table_rows(spark: SparkSession, path: str) -> int:
+    """Exact row count of a Parquet table, taken from its footers once per file version."""
+    key = _file_version(spark, path)
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = spark.read.parquet(path).count()
+    return _ROW_COUNTS[key]
+
+
 class RetailTables:
     """The bundle of retail tables that every report takes as its input.
 
-    Tables are scanned lazily, once each. Any table can be replaced by a
-    DataFrame of the same schema (for example an updated city table).
+    Tables are scanned lazily, once each. A lookup table whose exact row
+    count (from the Parquet footers) is at most ``broadcast_max_rows``
+    carries a broadcast hint, so the sales stream past it without a shuffle
+    and the planner never mistakes the compressed fact table for the small
+    side; a larger lookup table is left to a shuffle join. Any table can be
+    replaced by a DataFrame of the same schema (for example an updated city
+    table); replaced tables carry no hint.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+        **frames: DataFrame,
+    ):
         self.spark = spark
         self.root = root
+        self.broadcast_max_rows = broadcast_max_rows
         self._frames = dict(frames)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(f"no table {name} in this bundle")
-            self._frames[name] = table_scan(self.spark, self.root, name)
+            df = table_scan(self.spark, self.root, name)
+            if name in LOOKUP_TABLES and table_rows(self.spark, table_path(self.root, name)) <= self.broadcast_max_rows:
+                df = F.broadcast(df)
+            self._frames[name] = df
         return self._frames[name]
 
+    def is_small(self, name: str) -> bool:
+        """True when the named table is stored under ``root`` with at most ``broadcast_max_rows`` rows."""
+        if self.root is None or (name in self._frames and name not in LOOKUP_TABLES):
+            return False
+        return table_rows(self.spark, table_path(self.root, name)) <= self.broadcast_max_rows
+
+    def broadcast_if_small(self, df: DataFrame, *bounded_by: str) -> DataFrame:
+        """Hint ``df`` for broadcast when every table bounding its size is small.
+
+        For tables derived from lookups (a join of store and city has at most
+        as many rows as store), whose size the planner cannot estimate.
+        """
+        if all(self.is_small(name) for name in bounded_by):
+            return F.broadcast(df)
+        return df
+
     def replace(self, **frames: DataFrame) -> "RetailTables":
         """A bundle that reads the same tables except for the ones given."""
         merged = {**self._frames, **frames}
-        return RetailTables(self.spark, self.root, **merged)
+        return RetailTables(self.spark, self.root, self.broadcast_max_rows, **merged)
 
     @cached_property
     def sale(self) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.operators.joins import campaign_days, category_membership
+from shopfloor.functions.pricing import sum_revenue
+from shopfloor.operators.joins import campaign_days, membership
 from shopfloor.operators.pricing import price_sales_positive
 from shopfloor.schemas import REVENUE, SALE
 from shopfloor.sources.ingest import null_reason
@@ -76,7 +77,7 @@ def store_revenue_updates(t: RetailTables, sales: DataFrame) -> DataFrame:
     known = sales.join(t.store.select("store_number"), "store_number", "left_semi")
     priced = price_sales_positive(known, t.product, t.have_discount, t.sale_date)
     return priced.groupBy("store_number", F.year("time_stamp").cast("int").alias("sales_year")).agg(
-        F.sum("revenue").cast(REVENUE).alias("revenue")
+        sum_revenue().alias("revenue")
     )
 
 
@@ -90,7 +91,7 @@ def read_store_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def category_day_units_updates(t: RetailTables, sales: DataFrame) -> DataFrame:
     """Units per category and day from a sale stream; a sale counts in each known category of its product."""
-    members = category_membership(t.assign_to, t.category)
+    members = membership(t)
     return (
         sales.join(members, "pid")
         .groupBy("category_name", "time_stamp")
@@ -111,7 +112,7 @@ def campaign_units_updates(t: RetailTables, sales: DataFrame) -> DataFrame:
     known = sales.join(t.product.select("pid"), "pid", "left_semi")
     discounted = known.join(t.have_discount.select("pid", "time_stamp"), ["pid", "time_stamp"])
     days = campaign_days(t.have_camp, t.sale_date).select("time_stamp", F.lit(True).alias("_campaign"))
-    flagged = discounted.join(F.broadcast(days), "time_stamp", "left")
+    flagged = discounted.join(t.broadcast_if_small(days, "have_camp"), "time_stamp", "left")
     per_product = flagged.groupBy(F.col("pid").alias("product_id")).agg(
         F.sum("quantity").alias("_total"),
         F.sum(F.when(F.col("_campaign"), F.col("quantity")).otherwise(0)).alias("_during"),
