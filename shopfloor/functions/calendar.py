@@ -19,6 +19,17 @@ def month_label(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
+def month_label_of_index(index: Column) -> Column:
+    """'YYYY-MM' of a month index (see ``month_index``).
+
+    Grouping by the integer index and labelling after the aggregation
+    formats one string per group instead of one per row.
+    """
+    year = F.floor(index / 12).cast("int")
+    month = (index - year * 12 + 1).cast("int")
+    return F.format_string("%04d-%02d", year, month)
+
+
 def month_index(date: Column) -> Column:
     """Months since year 0: year * 12 + month - 1, so consecutive months differ by 1."""
     return F.year(date) * 12 + F.month(date) - 1

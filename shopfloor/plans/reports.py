@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.calendar import month_index, month_label, month_range, year_range
+from shopfloor.functions.calendar import month_index, month_label_of_index, month_range, year_range
 from shopfloor.functions.pricing import cents_to_revenue, population_band, sum_revenue
 from shopfloor.operators.aggregates import pivot_complete, rank_leaders, top_and_bottom
 from shopfloor.operators.joins import campaign_days, pids_in_category
@@ -241,8 +241,9 @@ def revenue_by_childcare(t: RetailTables, months: int = 12, tiers=CHILDCARE_TIER
     stores = t.store.where(F.col("time_limit").isin(*tiers)).select("store_number", "time_limit")
     sales = t.sale.where(F.col("time_stamp") >= F.lit(window_start)).join(stores, "store_number")
     priced = price_sales_coalesce(sales, t.product, t.have_discount)
-    table = _revenue_crosstab(priced, month_label(F.col("time_stamp")).alias("month"), "time_limit", tiers)
-    return table.orderBy("month")
+    table = _revenue_crosstab(priced, month_index(F.col("time_stamp")).alias("_month"), "time_limit", tiers)
+    labelled = table.select(month_label_of_index(F.col("_month")).alias("month"), *table.columns[1:])
+    return labelled.orderBy("month")
 
 
 def restaurant_impact(t: RetailTables) -> DataFrame:

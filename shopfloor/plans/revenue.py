@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.calendar import month_label
+from shopfloor.functions.calendar import month_index, month_label_of_index
 from shopfloor.functions.pricing import sum_revenue
 from shopfloor.operators.aggregates import top_k_per_group
 from shopfloor.operators.joins import campaign_days, membership
@@ -37,15 +37,16 @@ def daily_store_revenue(t: RetailTables) -> DataFrame:
 
 def monthly_category_revenue(t: RetailTables) -> DataFrame:
     """Units and revenue per category and 'YYYY-MM' month; a product counts in each of its categories."""
-    per_product = store_priced_sales(t).groupBy("pid", month_label(F.col("time_stamp")).alias("month")).agg(
+    per_product = store_priced_sales(t).groupBy("pid", month_index(F.col("time_stamp")).alias("_month")).agg(
         F.sum("quantity").alias("units"), F.sum("revenue_cents").alias("revenue_cents")
     )
     members = membership(t)
-    return (
+    per_category = (
         per_product.join(members, "pid")
-        .groupBy("category_name", "month")
+        .groupBy("category_name", "_month")
         .agg(F.sum("units").cast("bigint").alias("units"), sum_revenue().alias("revenue"))
     )
+    return per_category.select("category_name", month_label_of_index(F.col("_month")).alias("month"), "units", "revenue")
 
 
 def state_year_revenue(t: RetailTables) -> DataFrame:
@@ -100,8 +101,11 @@ def store_year_over_year_growth(t: RetailTables) -> DataFrame:
 
 def monthly_revenue_running_total(t: RetailTables) -> DataFrame:
     """Chain revenue per month and its running total within the calendar year."""
-    monthly = store_priced_sales(t).groupBy(month_label(F.col("time_stamp")).alias("month")).agg(
-        sum_revenue().alias("revenue")
+    monthly = (
+        store_priced_sales(t)
+        .groupBy(month_index(F.col("time_stamp")).alias("_month"))
+        .agg(sum_revenue().alias("revenue"))
+        .select(month_label_of_index(F.col("_month")).alias("month"), "revenue")
     )
     year_so_far = (
         Window.partitionBy(F.substring("month", 1, 4))
