@@ -309,3 +309,14 @@ def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def store_segmentation(spark: SparkSession, root: str) -> DataFrame:
     return models.store_segmentation(tables(spark, root))
+
+
+# Added analyses
+
+def discount_cost_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.discount_cost_by_category(tables(spark, root))
+
+
+def rejected_form_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return maintenance.rejected_form_requests(t.holiday, t.city, t.change_requests)

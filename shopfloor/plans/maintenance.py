@@ -131,3 +131,12 @@ def update_populations(city: DataFrame, change_requests: DataFrame) -> tuple[Dat
     )
     rejected = checked.where(F.col("reason").isNotNull()).select("seq", "reason")
     return updated, rejected
+
+
+def rejected_form_requests(holiday: DataFrame, city: DataFrame, change_requests: DataFrame) -> DataFrame:
+    """Every holiday or population submission that was not applied, with its form and reason."""
+    _, holidays = add_holidays(holiday, change_requests)
+    _, populations = update_populations(city, change_requests)
+    return holidays.select("seq", F.lit(HOLIDAY_FORM).alias("form"), "reason").unionByName(
+        populations.select("seq", F.lit(POPULATION_FORM).alias("form"), "reason")
+    )

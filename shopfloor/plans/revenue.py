@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_index, month_label_of_index
-from shopfloor.functions.pricing import sum_revenue
+from shopfloor.functions.pricing import revenue_cents, sum_revenue
 from shopfloor.operators.aggregates import top_k_per_group
 from shopfloor.operators.joins import campaign_days, membership
 from shopfloor.operators.pricing import discounted_sales, priced_sales
@@ -338,3 +338,21 @@ def store_assortment(t: RetailTables) -> DataFrame:
         F.col("products").cast("bigint"),
         F.coalesce(F.col("categories"), F.lit(0)).cast("bigint").alias("categories"),
     )
+
+
+def discount_cost_by_category(t: RetailTables) -> DataFrame:
+    """Per category and year: sales valued at retail, actual revenue, and what the discounts cost.
+
+    Priced by the store rule; ``discount_cost`` is the retail value minus the
+    revenue, so a discount price above retail shows as a negative cost.
+    """
+    priced = store_priced_sales(t).join(t.product.select("pid", "retail_price"), "pid")
+    retail_cents = revenue_cents(F.col("retail_price"), F.col("quantity"))
+    per_product = priced.groupBy("pid", F.year("time_stamp").alias("year")).agg(
+        F.sum(retail_cents).alias("retail_cents"), F.sum("revenue_cents").alias("revenue_cents")
+    )
+    per_category = per_product.join(membership(t), "pid").groupBy("category_name", F.col("year").cast("int").alias("year")).agg(
+        sum_revenue("retail_cents").alias("retail_value"),
+        sum_revenue("revenue_cents").alias("revenue"),
+    )
+    return per_category.withColumn("discount_cost", (F.col("retail_value") - F.col("revenue")).cast(REVENUE))

@@ -14,7 +14,7 @@ valid AS (
     SELECT seq, name, make_date(y, m, d) AS day
     FROM parts
     WHERE date <> '' AND name <> '' AND length(name) <= 50
-      AND shaped AND y >= 1 AND m BETWEEN 1 AND 12 AND d >= 1 AND d <= day(last_day(make_date(y, m, 1)))
+      AND shaped AND y >= 1 AND m BETWEEN 1 AND 12 AND d >= 1 AND d <= day(last_day(make_date(greatest(y, 1), least(greatest(m, 1), 12), 1)))
 ),
 fresh AS (SELECT * FROM valid WHERE day NOT IN (SELECT time_stamp FROM holiday)),
 first_per_day AS (SELECT day, min(seq) AS seq FROM fresh GROUP BY day)

@@ -13,7 +13,7 @@ parts AS (
 checked AS (
     SELECT *,
            CASE WHEN shaped AND y >= 1 AND m BETWEEN 1 AND 12 AND d >= 1
-                     AND d <= day(last_day(make_date(y, m, 1)))
+                     AND d <= day(last_day(make_date(greatest(y, 1), least(greatest(m, 1), 12), 1)))
                 THEN make_date(y, m, d) END AS real_date
     FROM parts
 ),
