@@ -26,7 +26,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 def category_membership(assign_to: DataFrame, category: DataFrame) -> DataFrame:
     """Distinct (pid, category_name) pairs whose name is exactly a known category."""
-    known = category.select("category_name").distinct()
+    known = category.select("category_name")
     return assign_to.join(known, "category_name", "left_semi").select("pid", "category_name").distinct()
 
 
@@ -36,14 +36,18 @@ def membership(t) -> DataFrame:
 
 
 def pids_in_category(assign_to: DataFrame, category_name: str) -> DataFrame:
-    """Distinct pids with an assign_to row naming the category (exact match)."""
-    return assign_to.where(F.col("category_name") == F.lit(category_name)).select("pid").distinct()
+    """Pids with an assign_to row naming the category (exact match), for semi joins.
+
+    Repeats are harmless on the right of a semi join, so no distinct (and no
+    shuffle) is spent on them.
+    """
+    return assign_to.where(F.col("category_name") == F.lit(category_name)).select("pid")
 
 
 def campaign_days(have_camp: DataFrame, sale_date: DataFrame) -> DataFrame:
     """Distinct dates on which some campaign ran and which are in the sale calendar."""
     return (
         have_camp.select("time_stamp")
-        .distinct()
         .join(sale_date.select("time_stamp"), "time_stamp", "left_semi")
+        .distinct()
     )

@@ -68,7 +68,7 @@ def add_holidays(holiday: DataFrame, change_requests: DataFrame) -> tuple[DataFr
     """
     checked = validate_holidays(change_requests)
     valid = checked.where(F.col("reason").isNull())
-    stored_dates = holiday.select(F.col("time_stamp").alias("parsed_date")).distinct()
+    stored_dates = holiday.select(F.col("time_stamp").alias("parsed_date"))
     candidates = valid.join(stored_dates, "parsed_date", "left_anti")
     winners = candidates.groupBy("parsed_date").agg(
         F.min_by(F.struct("seq", "name"), F.col("seq")).alias("w")
@@ -90,9 +90,8 @@ def validate_population_changes(change_requests: DataFrame, city: DataFrame) ->
     characters, leading zeros included).
     """
     forms = change_requests.where(F.col("form") == F.lit(POPULATION_FORM))
-    keys = city.select(
-        F.col("city_name").alias("city"), F.col("state"), F.lit(True).alias("_known")
-    ).distinct()
+    # (city_name, state) is unique in the city table, so the left join keeps one row per form.
+    keys = city.select(F.col("city_name").alias("city"), F.col("state"), F.lit(True).alias("_known"))
     joined = forms.join(keys, ["city", "state"], "left")
     text = F.col("population")
     reason = (

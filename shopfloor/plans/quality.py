@@ -14,7 +14,8 @@ from shopfloor.sources.tables import RetailTables
 
 
 def _key_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    return df.select(*keys).distinct().withColumn(flag, F.lit(True))
+    """The table's key with a true flag, for left joins; the keys used here are unique in their tables."""
+    return df.select(*keys).withColumn(flag, F.lit(True))
 
 
 def orphan_sales(t: RetailTables) -> DataFrame:
@@ -49,7 +50,7 @@ def _normalised(column: str) -> F.Column:
 
 def store_city_mismatch(t: RetailTables) -> DataFrame:
     """Stores whose (city_name, state) matches no city row exactly, and whether a near match exists."""
-    exact = t.city.select("city_name", "state").distinct()
+    exact = t.city.select("city_name", "state")
     unmatched = t.store.join(exact, ["city_name", "state"], "left_anti")
     near = (
         t.city.select(_normalised("city_name").alias("_city"), _normalised("state").alias("_state"))
@@ -66,8 +67,7 @@ def store_city_mismatch(t: RetailTables) -> DataFrame:
 
 def uncategorised_products(t: RetailTables) -> DataFrame:
     """Products with no assignment to a known category, with their count of assignments of any name."""
-    known = t.category.select("category_name").distinct()
-    categorised = t.assign_to.join(known, "category_name", "left_semi").select("pid").distinct()
+    categorised = t.assign_to.join(t.category.select("category_name"), "category_name", "left_semi").select("pid")
     assignments = t.assign_to.groupBy("pid").agg(F.count(F.lit(1)).alias("assignments"))
     return (
         t.product.join(categorised, "pid", "left_anti")

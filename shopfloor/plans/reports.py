@@ -67,7 +67,7 @@ def summary_counts(t: RetailTables) -> DataFrame:
 
 def category_price_summary(t: RetailTables) -> DataFrame:
     """Per category: assigned products (pairs, repeats counted) and retail price statistics."""
-    pairs = t.assign_to.join(t.category.select("category_name").distinct(), "category_name", "left_semi")
+    pairs = t.assign_to.join(t.category.select("category_name"), "category_name", "left_semi")
     joined = pairs.join(t.product.select("pid", "retail_price"), "pid", "inner")
     return (
         joined.groupBy("category_name")
@@ -94,17 +94,17 @@ def actual_vs_predicted_revenue(
     threshold; the row stays either way and rows sort by the unmasked gap.
     """
     factor = Decimal(str(demand_factor))
-    known = t.category.select("category_name").distinct()
+    known = t.category.select("category_name")
     members = pids_in_category(t.assign_to.join(known, "category_name", "left_semi"), category)
     sales = t.sale.join(members, "pid", "left_semi")
     priced = price_sales_positive(sales, t.product, t.have_discount, t.sale_date)
     per_product = priced.groupBy("pid").agg(
         F.sum("quantity").alias("total_sale_number"),
         F.sum(F.when(F.col("discounted"), F.col("quantity")).otherwise(0)).alias("discount_sale_number"),
-        F.sum(F.when(F.col("discounted"), F.col("dis_price") * F.col("quantity")).otherwise(0)).alias("_discount_revenue"),
+        F.sum(F.when(F.col("discounted"), F.col("revenue_cents")).otherwise(0)).alias("_discount_cents"),
     )
     retail_units = F.col("total_sale_number") - F.col("discount_sale_number")
-    actual = (retail_units * F.col("retail_price") + F.col("_discount_revenue")).cast("decimal(38,2)")
+    actual = (retail_units * F.col("retail_price") + cents_to_revenue(F.col("_discount_cents"))).cast("decimal(38,2)")
     predicted = (
         (F.lit(factor) * F.col("discount_sale_number") + retail_units) * F.col("retail_price")
     ).cast("decimal(38,4)")
@@ -252,7 +252,7 @@ def restaurant_impact(t: RetailTables) -> DataFrame:
     The flag's three values stay apart: a null flag is labelled 'Restaurant'
     but forms its own row, after the true row.
     """
-    known = t.category.select("category_name").distinct()
+    known = t.category.select("category_name")
     categories = t.assign_to.join(known, "category_name", "left_semi").select("pid", "category_name")
     categories = t.broadcast_if_small(categories, "assign_to")
     sales = t.sale.join(t.store.select("store_number", "restaurant"), "store_number").join(categories, "pid")

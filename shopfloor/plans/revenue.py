@@ -287,7 +287,7 @@ def product_sales_span(t: RetailTables) -> DataFrame:
         F.countDistinct("time_stamp").alias("selling_days"),
         F.sum("quantity").cast("bigint").alias("units"),
     )
-    known = t.product.select("pid", F.lit(True).alias("known")).distinct()
+    known = t.product.select("pid", F.lit(True).alias("known"))
     return per_product.join(known, "pid", "left").select(
         "pid",
         F.coalesce(F.col("known"), F.lit(False)).alias("known"),

@@ -136,8 +136,9 @@ def read_campaign_units(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def routed_sales(t: RetailTables, sales: DataFrame) -> DataFrame:
     """Each sale with the first reason to quarantine it: null_field, unknown_store, unknown_product."""
-    stores = t.store.select("store_number").distinct().withColumn("_store", F.lit(True))
-    products = t.product.select("pid").distinct().withColumn("_product", F.lit(True))
+    # Both keys are unique in their tables, so the left joins keep one row per sale.
+    stores = t.store.select("store_number").withColumn("_store", F.lit(True))
+    products = t.product.select("pid").withColumn("_product", F.lit(True))
     joined = sales.join(stores, "store_number", "left").join(products, "pid", "left")
     reason = (
         F.when(null_reason().isNotNull(), F.lit("null_field"))
