@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_index, month_label_of_index
 from shopfloor.functions.pricing import revenue_cents, sum_revenue
-from shopfloor.operators.aggregates import top_k_per_group
+from shopfloor.operators.aggregates import rank_within_groups, top_k_per_group
 from shopfloor.operators.joins import campaign_days, membership
 from shopfloor.operators.pricing import discounted_sales, priced_sales
 from shopfloor.plans.reports import city_size_sales, yearly_store_revenue
@@ -68,18 +68,14 @@ def store_yearly_revenue(t: RetailTables) -> DataFrame:
 
 
 def store_revenue_rank_in_state(t: RetailTables) -> DataFrame:
-    """Rank of each store's yearly revenue within its state (ties share a rank, nulls last)."""
+    """Rank of each store's yearly revenue within its state (ties share a rank, nulls last).
+
+    The rank is computed in value ranges (``rank_within_groups``), so a state
+    holding a large share of all stores is never sorted in a single task.
+    """
     yearly = store_yearly_revenue(t)
-    by_state = Window.partitionBy("state", "sales_year")
-    ranked = Window.partitionBy("state", "sales_year").orderBy(F.col("revenue").desc_nulls_last())
-    return yearly.select(
-        "state",
-        "sales_year",
-        "store_number",
-        "revenue",
-        F.rank().over(ranked).cast("int").alias("rank_in_state"),
-        F.count(F.lit(1)).over(by_state).alias("stores_in_state"),
-    )
+    ranked = rank_within_groups(yearly, ["state", "sales_year"], "revenue", "rank_in_state", "stores_in_state")
+    return ranked.select("state", "sales_year", "store_number", "revenue", "rank_in_state", "stores_in_state")
 
 
 def store_year_over_year_growth(t: RetailTables) -> DataFrame:
