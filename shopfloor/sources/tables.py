@@ -24,6 +24,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that join the sales as lookups; they are broadcast when proven small.
+LOOKUP_TABLES = frozenset(
+    {"have_discount", "product", "assign_to", "category", "store", "city", "sale_date", "ad_camp", "have_camp", "holiday"}
+)
+# Largest lookup table (rows) that is broadcast to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 1_000_000
+
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    """(path, total bytes, newest modification time) of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    newest = fs.getFileStatus(hadoop_path).getModificationTime()
+    return (path, summary.getLength(), summary.getFileCount(), newest)
+
+
 def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None:
     """Raise SchemaMismatch naming the first declared column that is missing or retyped."""
     by_name = {field.name.lower(): field for field in found.fields}
@@ -38,12 +58,23 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
             )
 
 
+_SCANS: dict[tuple, DataFrame] = {}
+
+
 def read_table(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan one table and project it onto its declared columns, in declared order."""
+    """Scan one table and project it onto its declared columns, in declared order.
+
+    The files' own schema is checked once per file version (inferring it
+    costs a Spark job); the table is then read under the declared schema,
+    and the scan is reused by later jobs of the same session until the
+    files change.
+    """
     declared = schema if schema is not None else ALL_TABLES[name]
-    df = spark.read.parquet(path)
-    check_schema(name, df.schema, declared)
-    return df.select(*[F.col(field.name) for field in declared.fields])
+    version = (spark.sparkContext.applicationId, name, declared.json(), *_file_version(spark, path))
+    if version not in _SCANS:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _SCANS[version] = spark.read.schema(declared).parquet(path)
+    return _SCANS[version]
 
 
 def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,29 +82,9 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), name)
 
 
-# Tables that join the sales as lookups; they are broadcast when proven small.
-LOOKUP_TABLES = frozenset(
-    {"have_discount", "product", "assign_to", "category", "store", "city", "sale_date", "ad_camp", "have_camp", "holiday"}
-)
-# Largest lookup table (rows) that is broadcast to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
-_ROW_COUNTS: dict[tuple, int] = {}
-
-
-def _file_version(spark: SparkSession, path: str) -> tuple:
-    """(path, total bytes, newest modification time) of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hadoop_path)
-    newest = fs.getFileStatus(hadoop_path).getModificationTime()
-    return (path, summary.getLength(), summary.getFileCount(), newest)
-
-
 def table_rows(spark: SparkSession, path: str) -> int:
     """Exact row count of a Parquet table, taken from its footers once per file version."""
-    key = _file_version(spark, path)
+    key = (spark.sparkContext.applicationId, *_file_version(spark, path))
     if key not in _ROW_COUNTS:
         _ROW_COUNTS[key] = spark.read.parquet(path).count()
     return _ROW_COUNTS[key]
