@@ -220,6 +220,10 @@ def campaign_calendar(spark: SparkSession, root: str) -> DataFrame:
     return quality.campaign_calendar(tables(spark, root))
 
 
+def discount_calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.discount_calendar_coverage(tables(spark, root))
+
+
 # Maintenance and materialisation jobs (write under the shared work folder)
 
 def add_holidays(spark: SparkSession, root: str) -> DataFrame:
@@ -311,6 +315,15 @@ def store_segmentation(spark: SparkSession, root: str) -> DataFrame:
     return models.store_segmentation(tables(spark, root))
 
 
+def weekly_demand_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return models.weekly_demand_forecast_backtest(tables(spark, root))
+
+
+def store_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return models.store_segment_profiles(t, models.store_segmentation(t))
+
+
 # Added analyses
 
 def discount_cost_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -141,3 +141,58 @@ def campaign_calendar(t: RetailTables) -> DataFrame:
         "first_day",
         "last_day",
     )
+
+
+def discount_calendar_coverage(t: RetailTables) -> DataFrame:
+    """Per known product and month: how often a sale day meets a discount row.
+
+    Columns: ``pid``, ``month`` (its first day), ``discount_days`` (days with
+    any discount row), ``chargeable_discount_days`` (days on which the store
+    price rule would charge a discount: a price above 0 on a day of the sale
+    calendar, in at least one of the day's discount rows), ``sale_days``
+    (days with a sale row), ``sale_days_with_discount``
+    (sale days the discount join matches at all) and
+    ``sale_days_charged_discount`` (sale days the store rule charges at a
+    discount). One row per product and month with a sale or discount day;
+    rows without a day or naming an unknown product are left out.
+
+    Sales and discounts are stacked into one set of (pid, day) flags and
+    reduced by a single aggregation, partially applied before the shuffle,
+    so each side is shuffled once, keyed by product and day, which spreads a
+    hot product over all its days.
+    """
+    known = t.product.select("pid")
+    sold = (
+        t.sale.where(F.col("time_stamp").isNotNull())
+        .join(known, "pid", "left_semi")
+        .select("pid", "time_stamp", F.lit(True).alias("_sold"), F.lit(False).alias("_disc"), F.lit(False).alias("_pos"))
+    )
+    offered = (
+        t.have_discount.where(F.col("time_stamp").isNotNull())
+        .join(known, "pid", "left_semi")
+        .select(
+            "pid",
+            "time_stamp",
+            F.lit(False).alias("_sold"),
+            F.lit(True).alias("_disc"),
+            F.coalesce(F.col("dis_price") > 0, F.lit(False)).alias("_pos"),
+        )
+    )
+    days = (
+        sold.unionByName(offered)
+        .groupBy("pid", "time_stamp")
+        .agg(F.bool_or("_sold").alias("_sold"), F.bool_or("_disc").alias("_disc"), F.bool_or("_pos").alias("_pos"))
+    )
+    calendar = t.broadcast_if_small(
+        t.sale_date.select("time_stamp").distinct().withColumn("_in_calendar", F.lit(True)), "sale_date"
+    )
+    flagged = days.join(calendar, "time_stamp", "left").withColumn(
+        "_charge", F.col("_pos") & F.col("_in_calendar").isNotNull()
+    )
+    return flagged.groupBy("pid", F.trunc("time_stamp", "month").alias("month")).agg(
+        F.count_if("_disc").alias("discount_days"),
+        F.count_if("_charge").alias("chargeable_discount_days"),
+        F.count_if("_sold").alias("sale_days"),
+        F.count_if(F.col("_sold") & F.col("_disc")).alias("sale_days_with_discount"),
+        F.count_if(F.col("_sold") & F.col("_charge")).alias("sale_days_charged_discount"),
+    )

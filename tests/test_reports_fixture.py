@@ -233,3 +233,27 @@ def test_digit_check(spark, text, ok):
     from shopfloor.functions.checks import is_digits
 
     assert spark.createDataFrame([(text,)], "t string").select(is_digits(F.col("t")).alias("ok")).first()["ok"] is ok
+
+
+def test_discount_calendar_coverage_on_hand_rows(spark):
+    """Odd discount rows: a repeated key with a zero and a positive price, a day missing from the
+    calendar, a discount of an unknown product and a sale without a day. All rows are made up."""
+    from shopfloor.plans import quality
+    from tests.fixture import HAVE_DISCOUNT, SALE, m
+
+    have_discount = HAVE_DISCOUNT + [
+        (3, d("2021-02-02"), m("80.00")),
+        (2, d("2021-03-05"), m("300.00")),
+        (2, d("2021-03-06"), m("300.00")),
+        (99, d("2021-02-02"), m("1.00")),
+    ]
+    sale = SALE + [(1, 2, None, 1), (2, 2, d("2021-03-06"), 1)]
+    t = fixture_tables(spark, have_discount=have_discount, sale=sale)
+    rows = {(r.pid, r.month): tuple(r)[2:] for r in quality.discount_calendar_coverage(t).collect()}
+    # (discount_days, chargeable_discount_days, sale_days, sale_days_with_discount, sale_days_charged_discount)
+    assert rows[(3, d("2021-02-01"))] == (1, 1, 1, 1, 1)
+    assert rows[(2, d("2021-03-01"))] == (2, 1, 2, 2, 1)
+    assert rows[(1, d("2020-07-01"))] == (1, 1, 1, 1, 1)
+    assert rows[(5, d("2020-06-01"))] == (0, 0, 1, 0, 0)
+    assert not any(pid == 99 for pid, _ in rows)
+    assert all(month is not None for _, month in rows)
