@@ -42,26 +42,54 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+# Work folders of local sessions that name none, by application id. The
+# setting itself cannot be changed once a session runs (Spark refuses runtime
+# changes of core settings), so the fallback is kept here.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
 
-    Read from ``spark.checkpoint.dir``; only a local session may fall back
-    to a folder of its own, which is then recorded in the session.
-    """
+
+def configured_work_dir(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir`` in the session, if any."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    return configured.rstrip("/") if configured else None
+
+
+def use_local_work_dir(spark: SparkSession, folder: str) -> str:
+    """Give a local session without ``spark.checkpoint.dir`` the work folder ``folder``.
+
+    A configured folder always wins; a cluster session must configure one.
+    Returns the folder the session's jobs will use.
+    """
+    configured = configured_work_dir(spark)
     if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+        return configured
+    if not (spark.sparkContext.master or "").startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="shopfloor-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    folder = folder.rstrip("/")
+    _LOCAL_WORK_DIRS[spark.sparkContext.applicationId] = folder
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
     return folder
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``; only a local session may fall back
+    to a folder of its own, made on first use and kept for the session.
+    """
+    configured = configured_work_dir(spark)
+    if configured:
+        return configured
+    recorded = _LOCAL_WORK_DIRS.get(spark.sparkContext.applicationId)
+    if recorded:
+        return recorded
+    if not (spark.sparkContext.master or "").startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    return use_local_work_dir(spark, tempfile.mkdtemp(prefix="shopfloor-"))
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -3,16 +3,14 @@ import tempfile
 
 import pytest
 
-from shopfloor.session import local_session
+from shopfloor.session import configured_work_dir, local_session, use_local_work_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app_name="shopfloor-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shopfloor-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder + "/rdd")
+    if configured_work_dir(session) is None:
+        use_local_work_dir(session, tempfile.mkdtemp(prefix="shopfloor-test-"))
     yield session
     session.stop()
 
