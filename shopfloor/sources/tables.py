@@ -28,8 +28,11 @@ def table_path(root: str, name: str) -> str:
 LOOKUP_TABLES = frozenset(
     {"have_discount", "product", "assign_to", "category", "store", "city", "sale_date", "ad_camp", "have_camp", "holiday"}
 )
-# Largest lookup table (rows) that is broadcast to every task instead of shuffled.
+# Largest lookup table that is broadcast to every task instead of shuffled: both
+# bounds must hold. The byte bound (compressed, on disk) is checked first, from
+# the file listing, so a large table is never counted.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 _ROW_COUNTS: dict[tuple, int] = {}
 
@@ -90,12 +93,25 @@ def table_rows(spark: SparkSession, path: str) -> int:
     return _ROW_COUNTS[key]
 
 
+def is_broadcastable(
+    spark: SparkSession, path: str, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> bool:
+    """True when the table at ``path`` has at most ``max_bytes`` of files and at most ``max_rows`` rows.
+
+    The size comes from the file listing; rows are counted only for tables
+    within the byte bound.
+    """
+    _, size, _, _ = _file_version(spark, path)
+    return size <= max_bytes and table_rows(spark, path) <= max_rows
+
+
 class RetailTables:
     """The bundle of retail tables that every report takes as its input.
 
-    Tables are scanned lazily, once each. A lookup table whose exact row
-    count (from the Parquet footers) is at most ``broadcast_max_rows``
-    carries a broadcast hint, so the sales stream past it without a shuffle
+    Tables are scanned lazily, once each. A lookup table within the
+    broadcast bounds (at most ``BROADCAST_MAX_BYTES`` of files, checked from
+    the listing first, and an exact row count from the Parquet footers of at
+    most ``broadcast_max_rows``) carries a broadcast hint, so the sales stream past it without a shuffle
     and the planner never mistakes the compressed fact table for the small
     side; a larger lookup table is left to a shuffle join. Any table can be
     replaced by a DataFrame of the same schema (for example an updated city
@@ -119,16 +135,16 @@ class RetailTables:
             if self.root is None:
                 raise KeyError(f"no table {name} in this bundle")
             df = table_scan(self.spark, self.root, name)
-            if name in LOOKUP_TABLES and table_rows(self.spark, table_path(self.root, name)) <= self.broadcast_max_rows:
+            if name in LOOKUP_TABLES and self.is_small(name):
                 df = F.broadcast(df)
             self._frames[name] = df
         return self._frames[name]
 
     def is_small(self, name: str) -> bool:
-        """True when the named table is stored under ``root`` with at most ``broadcast_max_rows`` rows."""
+        """True when the named table is stored under ``root`` within both broadcast bounds."""
         if self.root is None or (name in self._frames and name not in LOOKUP_TABLES):
             return False
-        return table_rows(self.spark, table_path(self.root, name)) <= self.broadcast_max_rows
+        return is_broadcastable(self.spark, table_path(self.root, name), self.broadcast_max_rows)
 
     def broadcast_if_small(self, df: DataFrame, *bounded_by: str) -> DataFrame:
         """Hint ``df`` for broadcast when every table bounding its size is small.

@@ -60,3 +60,27 @@ def test_sale_is_never_broadcast(spark, root, name):
 def test_reports_stay_in_the_jvm(spark, root, name):
     text = plan_text(getattr(jobs, name)(spark, root))
     assert "EvalPython" not in text and "ArrowEvalPython" not in text and "MapInPandas" not in text
+
+
+def test_broadcast_bounds_check_bytes_before_counting(spark, root):
+    from shopfloor.sources import tables as retail_tables
+
+    path = retail_tables.table_path(root, "have_discount")
+    counted_before = dict(retail_tables._ROW_COUNTS)
+    assert not retail_tables.is_broadcastable(spark, path, max_bytes=1)
+    assert retail_tables._ROW_COUNTS == counted_before
+    assert retail_tables.is_broadcastable(spark, path)
+    assert not retail_tables.is_broadcastable(spark, path, max_rows=10)
+
+
+def test_lookup_above_the_row_bound_is_shuffled_not_broadcast(spark, root):
+    from shopfloor.plans import reports
+    from shopfloor.sources.tables import RetailTables
+
+    plan = reports.store_revenue_by_year(RetailTables(spark, root, broadcast_max_rows=0), "CA")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in text
