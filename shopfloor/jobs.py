@@ -326,6 +326,14 @@ def store_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 # Added analyses
 
+def returns_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.returns_by_store_month(tables(spark, root))
+
+
+def bulk_order_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.bulk_order_share_by_category(tables(spark, root))
+
+
 def discount_cost_by_category(spark: SparkSession, root: str) -> DataFrame:
     return revenue.discount_cost_by_category(tables(spark, root))
 

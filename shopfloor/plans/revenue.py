@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_index, month_label_of_index
-from shopfloor.functions.pricing import revenue_cents, sum_revenue
+from shopfloor.functions.pricing import cents_to_revenue, revenue_cents, sum_revenue
 from shopfloor.operators.aggregates import rank_within_groups, top_k_per_group
 from shopfloor.operators.joins import campaign_days, membership
 from shopfloor.operators.pricing import discounted_sales, priced_sales
@@ -352,3 +352,78 @@ def discount_cost_by_category(t: RetailTables) -> DataFrame:
         sum_revenue("revenue_cents").alias("revenue"),
     )
     return per_category.withColumn("discount_cost", (F.col("retail_value") - F.col("revenue")).cast(REVENUE))
+
+
+def returns_by_store_month(t: RetailTables) -> DataFrame:
+    """Returns per store and 'YYYY-MM' month: sale rows with a negative quantity.
+
+    Priced by the store rule, like the revenue reports. Columns:
+    ``store_number``, ``month``, ``return_rows``, ``returned_units`` and
+    ``returned_value`` (both as positive amounts), ``sold_units`` (units of
+    rows with a positive quantity) and ``return_share`` (returned_units /
+    sold_units, null without sold units). Only store-months with a return;
+    rows without a day or a quantity are left out.
+    """
+    priced = store_priced_sales(t).where(F.col("time_stamp").isNotNull() & F.col("quantity").isNotNull())
+    is_return = F.col("quantity") < 0
+    monthly = (
+        priced.groupBy("store_number", month_index(F.col("time_stamp")).alias("_month"))
+        .agg(
+            F.count_if(is_return).alias("return_rows"),
+            (-F.sum(F.when(is_return, F.col("quantity")))).cast("bigint").alias("returned_units"),
+            (-F.sum(F.when(is_return, F.col("revenue_cents")))).alias("_returned_cents"),
+            F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(0)).cast("bigint").alias("sold_units"),
+        )
+        .where(F.col("return_rows") > 0)
+    )
+    return monthly.select(
+        "store_number",
+        month_label_of_index(F.col("_month")).alias("month"),
+        "return_rows",
+        "returned_units",
+        cents_to_revenue(F.col("_returned_cents")).alias("returned_value"),
+        "sold_units",
+        F.try_divide(F.col("returned_units").cast("double"), F.col("sold_units").cast("double")).alias("return_share"),
+    )
+
+
+def bulk_order_share_by_category(t: RetailTables, threshold: int = 10) -> DataFrame:
+    """Per category and year, how much of the trade comes in bulk orders (``threshold`` units or more in one row).
+
+    Bulk rows make weekly demand heavy-tailed, which is why the forecast
+    uses a median level. Priced by the store rule; a product counts in each
+    of its known categories. Columns: ``category_name``, ``year``, ``rows``,
+    ``bulk_rows``, ``units``, ``bulk_units``, ``revenue``, ``bulk_revenue``,
+    ``bulk_unit_share`` and ``bulk_revenue_share``. Rows without a day or a
+    quantity are left out.
+    """
+    priced = store_priced_sales(t).where(F.col("time_stamp").isNotNull() & F.col("quantity").isNotNull())
+    bulk = F.col("quantity") >= F.lit(threshold)
+    per_product = priced.groupBy("pid", F.year("time_stamp").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(bulk).alias("bulk_rows"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.when(bulk, F.col("quantity")).otherwise(0)).alias("bulk_units"),
+        F.sum("revenue_cents").alias("revenue_cents"),
+        F.sum(F.when(bulk, F.col("revenue_cents")).otherwise(0)).alias("bulk_cents"),
+    )
+    per_category = per_product.join(membership(t), "pid").groupBy("category_name", "year").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("bulk_rows").cast("bigint").alias("bulk_rows"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("bulk_units").cast("bigint").alias("bulk_units"),
+        sum_revenue("revenue_cents").alias("revenue"),
+        sum_revenue("bulk_cents").alias("bulk_revenue"),
+    )
+    return per_category.select(
+        "category_name",
+        F.col("year").cast("int"),
+        "rows",
+        "bulk_rows",
+        "units",
+        "bulk_units",
+        "revenue",
+        "bulk_revenue",
+        F.try_divide(F.col("bulk_units").cast("double"), F.col("units").cast("double")).alias("bulk_unit_share"),
+        F.try_divide(F.col("bulk_revenue").cast("double"), F.col("revenue").cast("double")).alias("bulk_revenue_share"),
+    )

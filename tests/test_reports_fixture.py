@@ -257,3 +257,19 @@ def test_discount_calendar_coverage_on_hand_rows(spark):
     assert rows[(5, d("2020-06-01"))] == (0, 0, 1, 0, 0)
     assert not any(pid == 99 for pid, _ in rows)
     assert all(month is not None for _, month in rows)
+
+
+def test_returns_by_store_month_on_hand_rows(spark):
+    """A return of a discounted product is valued at the discount price, a zero quantity is no
+    return, and a month with returns only has no share. All rows are made up."""
+    from shopfloor.plans import revenue
+    from tests.fixture import SALE
+
+    sale = SALE + [(1, 1, d("2021-02-02"), -2), (1, 1, d("2021-02-02"), 0), (5, 5, d("2021-06-15"), -1), (5, 5, None, -4)]
+    t = fixture_tables(spark, sale=sale)
+    rows = {(r.store_number, r.month): tuple(r)[2:] for r in revenue.returns_by_store_month(t).collect()}
+    # (return_rows, returned_units, returned_value, sold_units, return_share)
+    assert rows == {
+        (1, "2021-02"): (1, 2, Decimal("1000.00"), 30, pytest.approx(2 / 30)),
+        (5, "2021-06"): (1, 1, Decimal("20.00"), 0, None),
+    }
