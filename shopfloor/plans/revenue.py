@@ -317,23 +317,31 @@ def revenue_rollup(t: RetailTables) -> DataFrame:
 
 
 def store_assortment(t: RetailTables) -> DataFrame:
-    """Per store and year: distinct products sold and distinct known categories they span."""
+    """Per store and year: distinct products sold and distinct known categories they span.
+
+    The sales are scanned once: their distinct (store, year, pid) triples
+    meet each product's sorted list of known categories (a few names per
+    product, broadcast when assign_to is small) and are spread over it, each
+    product marked once, at its first category or as uncategorised. Two
+    small aggregations then count products and categories. A null pid is no
+    product.
+    """
     sold = t.sale.select("store_number", F.year("time_stamp").alias("year"), "pid").distinct()
-    products = sold.groupBy("store_number", "year").agg(F.count(F.lit(1)).alias("products"))
-    members = membership(t)
-    categories = (
-        sold.join(members, "pid")
-        .select("store_number", "year", "category_name")
-        .distinct()
-        .groupBy("store_number", "year")
-        .agg(F.count(F.lit(1)).alias("categories"))
-    )
-    return products.join(categories, ["store_number", "year"], "left").select(
-        "store_number",
-        F.col("year").cast("int"),
-        F.col("products").cast("bigint"),
-        F.coalesce(F.col("categories"), F.lit(0)).cast("bigint").alias("categories"),
+    categories_of = t.broadcast_if_small(
+        membership(t).groupBy("pid").agg(F.sort_array(F.collect_list("category_name")).alias("_categories")),
+        "assign_to",
+    )
+    spread = sold.join(categories_of, "pid", "left").select(
+        "store_number", "year", "pid", F.posexplode_outer("_categories").alias("_pos", "category_name")
+    )
+    counted_here = F.col("pid").isNotNull() & F.coalesce(F.col("_pos") == 0, F.lit(True))
+    per_category = spread.groupBy("store_number", "year", "category_name").agg(
+        F.count_if(counted_here).alias("_products")
     )
+    return per_category.groupBy("store_number", "year").agg(
+        F.sum("_products").cast("bigint").alias("products"),
+        F.count("category_name").cast("bigint").alias("categories"),
+    ).select("store_number", F.col("year").cast("int"), "products", "categories")
 
 
 def discount_cost_by_category(t: RetailTables) -> DataFrame:

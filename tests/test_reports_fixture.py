@@ -273,3 +273,21 @@ def test_returns_by_store_month_on_hand_rows(spark):
         (1, "2021-02"): (1, 2, Decimal("1000.00"), 30, pytest.approx(2 / 30)),
         (5, "2021-06"): (1, 1, Decimal("20.00"), 0, None),
     }
+
+
+def test_store_assortment_on_hand_rows(spark):
+    """A product in two categories counts once, an unknown product counts without a category, a
+    repeated sale counts once and a sale without a product is no product. All rows are made up."""
+    from shopfloor.plans import revenue
+
+    sale = [
+        (1, 2, d("2021-02-02"), 1),
+        (1, 2, d("2021-02-02"), 1),
+        (1, 3, d("2021-03-05"), 1),
+        (1, 77, d("2021-03-05"), 1),
+        (1, None, d("2021-03-05"), 1),
+        (2, None, d("2021-03-05"), 1),
+    ]
+    t = fixture_tables(spark, sale=sale)
+    rows = sorted(tuple(r) for r in revenue.store_assortment(t).collect())
+    assert rows == [(1, 2021, 3, 2), (2, 2021, 0, 0)]
