@@ -79,18 +79,22 @@ def store_revenue_rank_in_state(t: RetailTables) -> DataFrame:
 
 
 def store_year_over_year_growth(t: RetailTables) -> DataFrame:
-    """Each store's yearly revenue against the calendar year before (not the latest earlier year)."""
+    """Each store's yearly revenue against the calendar year before (not the latest earlier year).
+
+    The previous year is read with ``lag`` over the store's own years, one
+    row per year, so the sales are aggregated once; the value counts only
+    when the earlier row is exactly the year before.
+    """
     yearly = store_yearly_revenue(t).select("store_number", "sales_year", "revenue")
-    previous = yearly.select(
-        "store_number",
-        (F.col("sales_year") + 1).alias("sales_year"),
-        F.col("revenue").alias("previous_revenue"),
+    by_year = Window.partitionBy("store_number").orderBy("sales_year")
+    previous_revenue = F.when(
+        F.lag("sales_year").over(by_year) == F.col("sales_year") - 1, F.lag("revenue").over(by_year)
     )
     growth = F.when(
         F.col("previous_revenue").isNotNull() & (F.col("previous_revenue") != 0) & F.col("revenue").isNotNull(),
         (F.col("revenue") - F.col("previous_revenue")).cast("double") / F.col("previous_revenue").cast("double"),
     )
-    return yearly.join(previous, ["store_number", "sales_year"], "left").select(
+    return yearly.withColumn("previous_revenue", previous_revenue).select(
         "store_number", "sales_year", "revenue", "previous_revenue", growth.alias("growth")
     )
 

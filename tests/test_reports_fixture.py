@@ -291,3 +291,18 @@ def test_store_assortment_on_hand_rows(spark):
     t = fixture_tables(spark, sale=sale)
     rows = sorted(tuple(r) for r in revenue.store_assortment(t).collect())
     assert rows == [(1, 2021, 3, 2), (2, 2021, 0, 0)]
+
+
+def test_year_over_year_growth_skips_a_gap_year(spark):
+    """Sales in 2019, 2021 and 2022 only: 2021 has no previous year, 2022 compares with 2021.
+    All rows are made up."""
+    from shopfloor.plans import revenue
+
+    sale = [(1, 5, d("2019-02-02"), 1), (1, 5, d("2021-02-02"), 2), (1, 5, d("2022-02-02"), 3)]
+    t = fixture_tables(spark, sale=sale, have_discount=[])
+    rows = sorted(tuple(r) for r in revenue.store_year_over_year_growth(t).collect())
+    assert rows == [
+        (1, 2019, Decimal("20.00"), None, None),
+        (1, 2021, Decimal("40.00"), None, None),
+        (1, 2022, Decimal("60.00"), Decimal("40.00"), pytest.approx(0.5)),
+    ]
