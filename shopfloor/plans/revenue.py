@@ -218,15 +218,16 @@ def top_products_per_category(t: RetailTables, k: int = 10) -> DataFrame:
 def product_sales_concentration(t: RetailTables) -> DataFrame:
     """Each product's share of all sale rows and of all units.
 
-    The chain totals are scalar subqueries, computed once and inlined into
-    the projection; the per-product counts are partially aggregated, so a
-    product with a large share of the rows costs no more than any other.
+    The per-product counts are partially aggregated, so a product with a
+    large share of the rows costs no more than any other. The chain totals
+    are one scalar subquery over those per-product counts, which reads the
+    same shuffle output instead of scanning the sales again.
     """
     per_product = t.sale.groupBy("pid").agg(
         F.count(F.lit(1)).alias("sale_rows"), F.sum("quantity").alias("units")
     )
-    all_rows = t.sale.agg(F.count(F.lit(1))).scalar()
-    all_units = t.sale.agg(F.sum("quantity")).scalar()
+    all_rows = per_product.agg(F.sum("sale_rows")).scalar()
+    all_units = per_product.agg(F.sum("units")).scalar()
     return per_product.select(
         "pid",
         "sale_rows",
