@@ -60,16 +60,18 @@ def _uniform(*columns) -> F.Column:
 def sampled_category_revenue(t: RetailTables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Revenue per category and year estimated from a Bernoulli sample of priced sales.
 
-    Each (sale row, category, discount match) is drawn independently with
-    probability ``fraction``. A row's draw is a hash of the seed, the file
-    and position of the sale row and the category, so the same seed gives
-    the same sample however the files are split into tasks. Rows are drawn
-    before the discount join, so only the sampled rows are priced.
+    Each (sale row, category) pair is drawn independently with probability
+    ``fraction``. Its draw is a hash of the seed, the file path and position
+    of the sale row and the category, so the same seed gives the same sample
+    however the files are split into tasks; the full path keeps rows of
+    equally named files in different folders apart. Rows are drawn before
+    the discount join, so only the sampled rows are priced, and the priced
+    copies of a sale that matches several discount rows are drawn together.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     rows = t.sale.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     members = membership(t)
     drawn = rows.join(members, "pid").where(
