@@ -1,10 +1,11 @@
 """Join helpers.
 
-Broadcasting is left to Spark's size checks (the planner's statistics and,
-at runtime, adaptive execution's measured shuffle sizes), which fall back to
-a shuffle join when a side is large. ``sized_broadcast`` is for derived
-tables whose size the planner cannot estimate: it proves a row bound with a
-bounded count before hinting, and otherwise leaves the join to a shuffle.
+Lookup tables are hinted for broadcast by ``RetailTables`` only within proven
+bounds (file bytes from the listing, then an exact row count from the
+Parquet footers); tables derived from lookups take the same check through
+the table that bounds their size (``RetailTables.broadcast_if_small``).
+Everything else is left to Spark's planner and adaptive execution, which
+fall back to a shuffle join when a side is large.
 """
 
 from __future__ import annotations
@@ -13,17 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the bound is not met.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def category_membership(assign_to: DataFrame, category: DataFrame) -> DataFrame:
     """Distinct (pid, category_name) pairs whose name is exactly a known category."""
     known = category.select("category_name")
