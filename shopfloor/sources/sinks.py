@@ -49,11 +49,6 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs(spark, path)
-    return fs.exists(hadoop_path)
-
-
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest committed snapshot of a table, or None."""
     fs, hadoop_path = _fs(spark, table_dir)
