@@ -22,7 +22,6 @@ from shopfloor.operators.pricing import (
     price_sales_coalesce,
     price_sales_positive,
 )
-from shopfloor.schemas import REVENUE
 from shopfloor.sources.tables import RetailTables
 
 # Childcare tiers (minutes) shown as the four columns of the childcare report.

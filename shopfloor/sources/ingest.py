@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.schemas import SALE
-from shopfloor.sources.sinks import write_partitioned_by_month
 from shopfloor.sources.tables import check_schema
 
 SALE_COLUMNS = [field.name for field in SALE.fields]

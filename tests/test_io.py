@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopfloor import schemas
 from shopfloor.plans import materialize
 from shopfloor.sources import ingest, jdbc, sinks
-from shopfloor.sources.tables import RetailTables, SchemaMismatch, load_retail_tables, read_table
+from shopfloor.sources.tables import SchemaMismatch, load_retail_tables, read_table
 from tests.fixture import SALE, fixture_tables
 
 
