@@ -23,11 +23,29 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.mark.parametrize("name", ["special_day_sales", "revenue_by_city_size", "revenue_by_childcare", "store_revenue_by_year"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "special_day_sales",
+        "revenue_by_city_size",
+        "revenue_by_childcare",
+        "store_revenue_by_year",
+        "store_assortment",
+        "store_year_over_year_growth",
+        "discount_calendar_coverage",
+    ],
+)
 def test_one_scan_of_sale(spark, root, name):
     assert sale_scans(plan_text(getattr(jobs, name)(spark, root))) == 1
 
 
+def test_chain_totals_reuse_the_per_product_shuffle(spark, root):
+    df = jobs.product_sales_concentration(spark, root)
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+
+
 def test_year_range_reaches_the_parquet_reader(spark, root):
     text = plan_text(jobs.revenue_by_city_size(spark, root))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(time_stamp,2016-01-01\)", text)
