@@ -224,6 +224,10 @@ def discount_calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.discount_calendar_coverage(tables(spark, root))
 
 
+def sale_volume_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sale_volume_gaps(tables(spark, root))
+
+
 # Maintenance and materialisation jobs (write under the shared work folder)
 
 def add_holidays(spark: SparkSession, root: str) -> DataFrame:

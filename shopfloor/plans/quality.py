@@ -7,7 +7,7 @@ calendar) and lists the offending rows with what is wrong with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.sources.tables import RetailTables
@@ -196,3 +196,41 @@ def discount_calendar_coverage(t: RetailTables) -> DataFrame:
         F.count_if(F.col("_sold") & F.col("_disc")).alias("sale_days_with_discount"),
         F.count_if(F.col("_sold") & F.col("_charge")).alias("sale_days_charged_discount"),
     )
+
+
+def sale_volume_gaps(t: RetailTables, threshold: float = 0.5) -> DataFrame:
+    """Full weeks whose sale rows fall below ``threshold`` times the typical count for that week of the year.
+
+    A week that lost part of its load (files missing or late) lowers every
+    revenue report without any error. Each full week (Monday to Sunday,
+    inside the span of sale days) is compared with the median row count of
+    the same ISO week number over all years; the median keeps one bad year
+    from hiding itself. Columns: ``week_start``, ``week_of_year``,
+    ``sale_rows``, ``units``, ``typical_rows`` and ``row_ratio``.
+
+    The sales are reduced to one row per week in a single aggregation; the
+    rest works on those few hundred rows.
+    """
+    week = F.date_trunc("week", F.col("time_stamp")).cast("date")
+    weekly = (
+        t.sale.where(F.col("time_stamp").isNotNull())
+        .groupBy(week.alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("sale_rows"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.min("time_stamp").alias("_first"),
+            F.max("time_stamp").alias("_last"),
+        )
+    )
+    first_day = weekly.agg(F.min("_first")).scalar()
+    last_day = weekly.agg(F.max("_last")).scalar()
+    full = weekly.where(
+        (F.col("week_start") >= first_day) & (F.date_add(F.col("week_start"), 6) <= last_day)
+    ).withColumn("week_of_year", F.weekofyear("week_start"))
+    same_week = Window.partitionBy("week_of_year")
+    compared = full.withColumn("typical_rows", F.median("sale_rows").over(same_week)).withColumn(
+        "row_ratio", F.col("sale_rows") / F.col("typical_rows")
+    )
+    return compared.where(F.col("row_ratio") < F.lit(threshold)).select(
+        "week_start", "week_of_year", "sale_rows", "units", "typical_rows", "row_ratio"
+    )

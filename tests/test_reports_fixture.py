@@ -306,3 +306,20 @@ def test_year_over_year_growth_skips_a_gap_year(spark):
         (1, 2021, Decimal("40.00"), None, None),
         (1, 2022, Decimal("60.00"), Decimal("40.00"), pytest.approx(0.5)),
     ]
+
+
+def test_sale_volume_gaps_on_hand_rows(spark):
+    """Week 2 sells 10 rows in 2019 and 2020 but 2 in 2021; the partial first and last weeks and a
+    row without a day are not judged. All rows are made up."""
+    from shopfloor.plans import quality
+
+    sale = (
+        [(1, 5, d("2019-01-03"), 1)]
+        + [(1, 5, d("2019-01-08"), 1)] * 10
+        + [(1, 5, d("2020-01-07"), 1)] * 10
+        + [(1, 5, d("2021-01-12"), 1)] * 2
+        + [(1, 5, d("2021-01-20"), 1), (1, 5, None, 1)]
+    )
+    t = fixture_tables(spark, sale=sale)
+    rows = [tuple(r) for r in quality.sale_volume_gaps(t).collect()]
+    assert rows == [(d("2021-01-11"), 2, 2, 2, 10.0, 0.2)]
