@@ -323,3 +323,16 @@ def test_sale_volume_gaps_on_hand_rows(spark):
     t = fixture_tables(spark, sale=sale)
     rows = [tuple(r) for r in quality.sale_volume_gaps(t).collect()]
     assert rows == [(d("2021-01-11"), 2, 2, 2, 10.0, 0.2)]
+
+
+def test_bulk_order_share_threshold_on_hand_rows(spark):
+    """Exactly 10 units is a bulk order, 9 is not, and a return is not; product 2 counts in both of
+    its categories. All rows are made up."""
+    from shopfloor.plans import revenue
+
+    sale = [(1, 2, d("2021-03-05"), 10), (1, 2, d("2021-03-05"), 9), (1, 2, d("2021-03-05"), -12), (1, 2, d("2021-03-05"), None)]
+    t = fixture_tables(spark, sale=sale, have_discount=[])
+    rows = {r.category_name: tuple(r)[1:8] for r in revenue.bulk_order_share_by_category(t).collect()}
+    # (year, rows, bulk_rows, units, bulk_units, revenue, bulk_revenue) at 400.00 a unit
+    expected = (2021, 3, 1, 7, 10, Decimal("2800.00"), Decimal("4000.00"))
+    assert rows == {"Couches and Sofas": expected, "Outdoor Furniture": expected}
