@@ -211,6 +211,8 @@ def sale_volume_gaps(t: RetailTables, threshold: float = 0.5) -> DataFrame:
     The sales are reduced to one row per week in a single aggregation; the
     rest works on those few hundred rows.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
     week = F.date_trunc("week", F.col("time_stamp")).cast("date")
     weekly = (
         t.sale.where(F.col("time_stamp").isNotNull())

@@ -410,6 +410,8 @@ def bulk_order_share_by_category(t: RetailTables, threshold: int = 10) -> DataFr
     ``bulk_unit_share`` and ``bulk_revenue_share``. Rows without a day or a
     quantity are left out.
     """
+    if threshold < 1:
+        raise ValueError("threshold must be at least 1 unit")
     priced = store_priced_sales(t).where(F.col("time_stamp").isNotNull() & F.col("quantity").isNotNull())
     bulk = F.col("quantity") >= F.lit(threshold)
     per_product = priced.groupBy("pid", F.year("time_stamp").alias("year")).agg(

@@ -336,3 +336,14 @@ def test_bulk_order_share_threshold_on_hand_rows(spark):
     # (year, rows, bulk_rows, units, bulk_units, revenue, bulk_revenue) at 400.00 a unit
     expected = (2021, 3, 1, 7, 10, Decimal("2800.00"), Decimal("4000.00"))
     assert rows == {"Couches and Sofas": expected, "Outdoor Furniture": expected}
+
+
+def test_thresholds_outside_their_range_are_refused(t):
+    from shopfloor.plans import quality, revenue
+
+    with pytest.raises(ValueError):
+        quality.sale_volume_gaps(t, threshold=0)
+    with pytest.raises(ValueError):
+        quality.sale_volume_gaps(t, threshold=1.5)
+    with pytest.raises(ValueError):
+        revenue.bulk_order_share_by_category(t, threshold=0)
