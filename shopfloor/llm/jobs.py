@@ -6,8 +6,9 @@ They apply the operators to whole tables with the settings used in production.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopfloor.llm import packing, token_counts, token_files
+from shopfloor.llm import byte_bpe, packing, repeated_passages, shingle_join, token_counts, token_files
 from shopfloor.session import new_work_dir
 
 
@@ -32,3 +33,20 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_dir(spark, "token-files")
     token_files.write_token_files(documents(spark, root), folder)
     return token_files.read_token_checksums(spark, folder)
+
+
+def byte_encoding_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document by byte-level BPE, decode it again and return digests of both."""
+    return byte_bpe.encoding_digests(documents(spark, root))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Cut every passage of 50 or more words that a document of smaller id already has."""
+    cut = repeated_passages.without_repeats(documents(spark, root).select("doc_id", "text"))
+    kept = F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256")
+    return cut.select("row.doc_id", "n_words", "n_removed", kept)
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return shingle_join.jaccard_components(documents(spark, root))

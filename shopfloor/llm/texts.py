@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +76,14 @@ def map_texts(
             yield batch_of(rows, out)
 
     return texts.mapInArrow(run, ddl(out))
+
+
+def by_size(batch: pa.RecordBatch, most: int = 8_000_000, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts hold about ``most`` bytes each, so that long texts don't add up."""
+    sizes = pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy().astype("int64")
+    part = (sizes.cumsum() - sizes) // most
+    start = 0
+    while start < batch.num_rows:
+        stop = int(part.searchsorted(part[start], side="right"))
+        yield batch.slice(start, stop - start)
+        start = stop
