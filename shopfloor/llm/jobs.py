@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import byte_bpe, packing, repeated_passages, shingle_join, token_counts, token_files
+from shopfloor.llm import byte_bpe, fertility, language_codes, packing, repeated_passages, sanitise, shingle_join, token_counts, token_files
 from shopfloor.session import new_work_dir
 
 
@@ -50,3 +50,24 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
     return shingle_join.jaccard_components(documents(spark, root))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word and repetition counts of every document, and whether its vocabulary fit is usual for its language."""
+    return fertility.judge_texts(documents(spark, root))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, root)
+    held_out = language_codes.held_out_rows()
+    model = language_codes.learn(docs.where(~held_out))
+    return language_codes.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the spans found by form, and all spans."""
+    found = sanitise.find_personal_data(documents(spark, root))
+    base = F.sha2(F.array_join("base", ","), 256).alias("base_sha256")
+    spans = F.array_join(sanitise.all_spans(), ",").alias("spans")
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", base, spans)
