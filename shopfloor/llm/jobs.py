@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import byte_bpe, fertility, language_codes, packing, repeated_passages, sanitise, shingle_join, token_counts, token_files
+from shopfloor.llm import byte_bpe, fertility, language_codes, packing, repeated_passages, sanitise, shingle_join, token_counts, token_files, vector_search
 from shopfloor.session import new_work_dir
 
 
@@ -71,3 +71,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     base = F.sha2(F.array_join("base", ","), 256).alias("base_sha256")
     spans = F.array_join(sanitise.all_spans(), ",").alias("spans")
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", base, spans)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return vector_search.nearest_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
