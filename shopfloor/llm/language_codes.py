@@ -132,3 +132,16 @@ def predict_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
     """
     fields = [("lang_pred", "string"), ("score", "double"), ("ambiguous", "boolean")]
     return map_texts(texts_of(docs), fields, lambda: lambda text: [model.predict(text)])
+
+
+def recognised(docs: DataFrame, model: LanguageCodes) -> DataFrame:
+    """The rows of ``docs`` whose text has one clear language, with all their columns."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (text.as_py() for text in batch.column(place))
+            clear = [not model.predict(text.encode() if text is not None else None)[2] for text in texts]
+            yield batch.filter(pa.array(clear, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

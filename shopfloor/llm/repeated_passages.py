@@ -139,12 +139,13 @@ def repeated_intervals(docs: DataFrame, window: int = 50, task_bytes: int = 8_00
     return found.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(interval)).alias("intervals"))
 
 
-def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 50, keep_layout: bool = False) -> DataFrame:
     """Every document without the words of windows that also start in a document of smaller id.
 
     Returns ``row`` (a struct of all other columns of ``docs``, whatever their
     names), n_words, n_removed and kept: the remaining words joined by one
-    space, or null for a null text. Windows are judged on the input, not on what
+    space, or null for a null text. With ``keep_layout`` a text that loses nothing
+    stays as it is. Windows are judged on the input, not on what
     is left. Rows without doc_id, and texts shorter than a window, stay whole;
     rows with the same doc_id don't remove each other's words.
     """
@@ -171,7 +172,8 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                     keep = [words[i] for i in np.nonzero(mask)[0]]
                 words_all.append(len(words))
                 removed_all.append(len(words) - len(keep))
-                kept_all.append(b" ".join(keep).decode() if text.is_valid else None)
+                whole = keep_layout and len(keep) == len(words)
+                kept_all.append((text.as_py() if whole else b" ".join(keep)).decode() if text.is_valid else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words_all, pa.int64()), pa.array(removed_all, pa.int64()), pa.array(kept_all, pa.string())],
                 names=schema.names,

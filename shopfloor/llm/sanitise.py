@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shopfloor.llm.texts import batch_of, ddl
+from shopfloor.llm.texts import batch_of, ddl, rebuilt
 from shopfloor.llm.work_tables import written
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -222,15 +222,22 @@ def all_spans() -> Column:
     return F.transform(F.array_sort(keyed_parts), lambda p: F.concat_ws(":", F.element_at(order, p["kind"].cast("int")), p["start"], p["stop"]))
 
 
-@F.udf(StringType())
-def masked(text: str | None, spans: list[str] | None) -> str | None:
+def mask(text: str | None, spans: list[str] | None) -> str | None:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
     if not text or not spans:
         return text
     parts, at = [], 0
     for kind, start, end in (span.split(":") for span in spans):
-        start, end = int(start), int(end)
-        if start >= at:
-            parts += [text[at:start], f"<{kind}>"]
-        at = max(at, end)
+        if int(start) >= at:
+            parts += [text[at : int(start)], f"<{kind}>"]
+        at = max(at, int(end))
     return "".join(parts) + text[at:]
+
+
+def without_personal_data(docs: DataFrame, threshold: float = 0.95, support: int = 3) -> DataFrame:
+    """The same table with personal data and revealing words masked in its texts."""
+    spans = find_personal_data(docs, threshold, support).withColumn("spans", all_spans()).where(F.size("spans") > 0)
+    spans = spans.select("doc_id", "version", "spans").dropDuplicates(["doc_id", "version"])
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("of"))
+    joined = rows.join(spans, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("version")), "left")
+    return rebuilt(joined, docs.columns, F.udf(mask, StringType(), useArrow=False)(F.col("row.text"), F.col("spans")))

@@ -267,3 +267,16 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
         signed.join(firsts, same_set, "left").join(ids, "first_id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id"))
     )
+
+
+def one_of_each_component(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component the smallest doc_id stays.
+
+    Rows without doc_id stay; of rows that repeat a doc_id and its text one stays.
+    """
+    components = written(jaccard_components(docs, size, percent), "components")
+    staying = components.where("component_id = doc_id").select(F.col("doc_id").alias("staying")).distinct()
+    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id")).join(staying, F.col("id") == F.col("staying"), "left")
+    kept = marked.where("staying is not null or id is null").select("row.*")
+    repeated = components.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

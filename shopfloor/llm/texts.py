@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ARROW_TYPES = {
@@ -44,6 +44,15 @@ def texts_of(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
 
 
+def rebuilt(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The table whose columns the struct ``row`` holds, with another text.
+
+    A column n_chars, where there is one, follows the text.
+    """
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*[(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in columns])
+
+
 def map_texts(
     texts: DataFrame,
     fields: list[tuple[str, str]],

@@ -164,7 +164,7 @@ def nearest_vectors(
     sample: int = 50_000,
     replicas: int = 4,
     closure: float = 0.1,
-    lists: int = 24,
+    lists: int = 64,
     ratio: float = 0.3,
     block: int = 4096,
     rows_per_task: int = 20_000,
