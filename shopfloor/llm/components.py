@@ -11,9 +11,10 @@ from shopfloor.llm.work_tables import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is its smallest node.
 
-    Each round a node takes the smallest label among its neighbours and then the
-    label of that label, which halves long chains. Labels are written after each
-    round; rounds end when no label has changed.
+    Each round a node, and the node that it has as its label, take the smallest
+    label among the node's neighbours and then that label's own label. Both
+    halve long chains. Labels are written after each round; rounds end when no
+    label has changed.
     """
     edges = edges.where("a <> b")
     both = written(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
@@ -22,7 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while changed:
         of_neighbour = labels.select(F.col("node").alias("b"), F.col("component").alias("near"))
         nearest = both.join(of_neighbour, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
-        lower = labels.join(nearest, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("label"))
+        told = labels.join(nearest, "node").select(F.explode(F.array_distinct(F.array("node", "component"))).alias("node"), "near")
+        lower = (
+            labels.join(told.groupBy("node").agg(F.min("near").alias("near")), "node")
+            .select("node", F.col("component").alias("old"), F.least("component", "near").alias("label"))
+        )
         of_label = labels.select(F.col("node").alias("label"), F.col("component").alias("beyond"))
         after = written(lower.join(of_label, "label").select("node", "old", F.least("label", "beyond").alias("component")), "labels")
         changed = not after.where("component <> old").isEmpty()

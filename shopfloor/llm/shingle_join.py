@@ -6,8 +6,8 @@ question, so a bound from the rows' sizes says which products can matter. Two
 sets of at most s n-grams that reach the threshold t differ in at most
 2s(1 - t)/(1 + t) columns. With the columns cut into more blocks than that, at
 least one block is the same in both rows. Rows that share no block are never
-multiplied, and blocks, unlike single n-grams, are hardly ever shared by chance,
-however common a passage is.
+multiplied. A block holds several n-grams, one of them rare, so hardly any rows
+share one by chance, however common a passage is.
 
 Rows connected by shared blocks form groups. Within a group the product runs
 over blocks of rows, adds up the overlap column by column and drops pairs below
@@ -31,6 +31,11 @@ from shopfloor.llm.hashing import later_owners, mixed, rolling, word_hashes
 from shopfloor.llm.texts import by_size, texts_of
 from shopfloor.llm.work_tables import written
 
+# Counters of the table that tells common n-grams from rare ones, and the parts it is added up in.
+COUNTER_BITS = 20
+COUNTERS = 1 << COUNTER_BITS
+PARTS = 16
+
 
 def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
     """Sorted hashes of the distinct ``size``-word shingles of each text.
@@ -50,11 +55,65 @@ def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
     return sets
 
 
+def signed_sets(texts: DataFrame, size: int) -> DataFrame:
+    """One pass over the texts for two things.
+
+    Rows with a doc_id or n_shingles: each document's set size and a 128-bit
+    signature of its set. Rows with a ``part``: counts of all n-grams in a table
+    of fixed size, added up by task and cut into parts.
+    """
+    names = ["doc_id", "n_shingles", "low", "high", "part", "counts"]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, dtype=np.uint32)
+        for batch in chain.from_iterable(map(by_size, batches)):
+            sets = shingle_sets(batch.column(1).to_pylist(), size)
+            if not sets:
+                continue
+            counts += np.bincount(counter_of(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
+            columns = [
+                np.array([len(s) for s in sets], dtype=np.int64),
+                np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
+                np.array([mixed(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
+            ]
+            none = [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns), *none], names=names)
+        parts = [part.astype("<u4").tobytes() for part in counts.reshape(PARTS, -1)]
+        none = [pa.nulls(PARTS, pa.int64())] * 4
+        yield pa.RecordBatch.from_arrays([*none, pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names=names)
+
+    return texts.mapInArrow(sign, "doc_id long, n_shingles long, low long, high long, part int, counts binary")
+
+
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def common_counters(parts: DataFrame) -> np.ndarray:
+    """Which counters hold a common n-gram: far more than their share of all counts.
+
+    The table has the same size for any corpus. A rare n-gram that shares the
+    counter of a common one counts as common, which costs time but no links.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                values = np.frombuffer(counts.as_py(), dtype="<u4").astype(np.uint64)
+                sums[part] = sums[part] + values if part in sums else values
+        common = [np.packbits(v > 32 + 4 * v.mean()).tobytes() for v in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(common, pa.binary())], names=["part", "common"])
+
+    rows = parts.repartition(PARTS, "part").mapInArrow(add, "part int, common binary").collect()
+    return np.unpackbits(np.frombuffer(b"".join(row["common"] for row in sorted(rows)), dtype=np.uint8)).astype(bool)
+
+
 class Blocks:
     """Column blocks for sets in size classes, each class reaching 1/threshold times as far as the last."""
 
-    def __init__(self, percent: int):
-        self.percent = percent
+    def __init__(self, percent: int, common: np.ndarray):
+        self.percent, self.common = percent, common
         self.starts = [1]
         while self.starts[-1] < 1 << 40:
             self.starts.append(self.starts[-1] * 100 // percent + 1)
@@ -63,21 +122,24 @@ class Blocks:
         """A key for each block of columns of a set, once for each class its partners can fall in.
 
         A pair belongs to the class of its larger set, so a set keeps keys for
-        its own class and the next. Blocks without n-grams say little and are
-        left out; a few blocks more than the bound asks for make up for them. A
-        set with more empty blocks than that keeps them all.
+        its own class and the next. There are ``spare`` blocks more than the
+        bound asks for, so a pair shares more than ``spare`` blocks. A set with
+        at most that many blocks without a rare n-gram leaves these out, as the
+        pair shares another one too; any other set keeps all its blocks.
         """
         own = int(np.searchsorted(self.starts, len(shingles), side="right")) - 1
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])
+        zero = np.zeros(1, np.uint64)
+        sums = np.concatenate([zero, np.cumsum(mixed(shingles))])
+        rare = np.concatenate([zero, np.cumsum(~self.common[counter_of(shingles)], dtype=np.uint64)])
         keys = []
         for size_class in (own, own + 1):
             largest = self.starts[size_class + 1] - 1
             differing = 2 * largest * (100 - self.percent) // (100 + self.percent)
-            spare = min(differing, 1 + differing // 16)
+            spare = min(differing, 1 + differing // 8)
             blocks = differing + 1 + spare
             edges = np.array([i * (1 << 64) // blocks for i in range(1, blocks)], dtype=np.uint64)
             bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-            used = np.nonzero(np.diff(bounds))[0]
+            used = np.nonzero(rare[bounds[1:]] > rare[bounds[:-1]])[0]
             if blocks - len(used) > spare:
                 used = np.arange(blocks)
             label = np.uint64(size_class << 40) + used.astype(np.uint64)
@@ -85,30 +147,14 @@ class Blocks:
         return np.concatenate(keys)
 
 
-def set_signatures(texts: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles and a 128-bit signature of each document's shingle set."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(by_size, batches)):
-            sets = shingle_sets(batch.column(1).to_pylist(), size)
-            columns = [
-                np.array([len(s) for s in sets], dtype=np.int64),
-                np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                np.array([mixed(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=["doc_id", "n_shingles", "low", "high"])
-
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, low long, high long")
-
-
-def candidate_edges(texts: DataFrame, size: int, percent: int, tasks: int) -> DataFrame:
+def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarray, tasks: int) -> DataFrame:
     """(a, b): documents tied to the smallest document that shares a block with them.
 
     Equal blocks meet in a shuffle by their keys. A task first ties what it can
     see itself and passes on only the smallest document of each key, so a key
     that many documents share costs one row a batch.
     """
-    blocks = Blocks(percent)
+    blocks = Blocks(percent, common)
     names = ["key", "a", "b"]
 
     def ties(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +165,7 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, tasks: int) -> Da
         for batch in chain.from_iterable(map(by_size, batches)):
             batch = batch.filter(batch.column(0).is_valid())
             batch = batch.take(np.argsort(batch.column(0).to_numpy(), kind="stable"))
-            sets = shingle_sets(batch.column(1).to_pylist(), size)
-            keys = [blocks.keys(s) if len(s) else s for s in sets]
+            keys = [blocks.keys(s) if len(s) else s for s in shingle_sets(batch.column(1).to_pylist(), size)]
             if not keys:
                 continue
             owners = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
@@ -216,10 +261,12 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
     """
     texts = texts_of(docs)
     tasks = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / task_bytes))
-    signed = written(set_signatures(texts, size), "signatures")
+    passed = written(signed_sets(texts, size), "signatures")
+    signed = passed.where("part is null").drop("part", "counts")
+    common = common_counters(passed.where("part is not null").select("part", "counts"))
     same_set = ["n_shingles", "low", "high"]
     firsts = signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(candidate_edges(texts, size, percent, tasks))
+    groups = connected_components(candidate_edges(texts, size, percent, common, tasks))
 
     grouped = firsts.select(F.col("first_id").alias("node"), "n_shingles").join(groups, "node")
     weights = grouped.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
