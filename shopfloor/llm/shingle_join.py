@@ -152,7 +152,8 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
 
     Equal blocks meet in a shuffle by their keys. A task first ties what it can
     see itself and passes on only the smallest document of each key, so a key
-    that many documents share costs one row a batch.
+    that many documents share costs one row a batch. Two documents with many
+    blocks in common are tied once in each task, so few and large tasks do best.
     """
     blocks = Blocks(percent, common)
     names = ["key", "a", "b"]
@@ -266,7 +267,7 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
     common = common_counters(passed.where("part is not null").select("part", "counts"))
     same_set = ["n_shingles", "low", "high"]
     firsts = signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(candidate_edges(texts, size, percent, common, tasks))
+    groups = connected_components(candidate_edges(texts, size, percent, common, math.ceil(tasks / 4)))
 
     grouped = firsts.select(F.col("first_id").alias("node"), "n_shingles").join(groups, "node")
     weights = grouped.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
