@@ -1,34 +1 @@
-"""Column expressions shared by the reports: calendar parts, price rules,
-population bands and the checks applied to raw form values."""
-
-from shopfloor.functions.calendar import (
-    calendar_month_diff,
-    date_range,
-    month_index,
-    month_label,
-    month_start,
-)
-from shopfloor.functions.checks import (
-    is_blank,
-    is_digits,
-    parse_form_date,
-)
-from shopfloor.functions.pricing import (
-    coalesce_price,
-    population_band,
-    positive_discount_price,
-)
-
-__all__ = [
-    "calendar_month_diff",
-    "coalesce_price",
-    "date_range",
-    "is_blank",
-    "is_digits",
-    "month_index",
-    "month_label",
-    "month_start",
-    "parse_form_date",
-    "population_band",
-    "positive_discount_price",
-]
+"""Column expressions shared by the reports."""

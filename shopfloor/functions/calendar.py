@@ -14,11 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def month_label(date: Column) -> Column:
-    """The month of a date as 'YYYY-MM'."""
-    return F.date_format(date, "yyyy-MM")
-
-
 def month_label_of_index(index: Column) -> Column:
     """'YYYY-MM' of a month index (see ``month_index``).
 
@@ -35,15 +30,6 @@ def month_index(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
-def calendar_month_diff(later: Column, earlier: Column) -> Column:
-    """Whole calendar months from ``earlier`` to ``later``, ignoring the day of month."""
-    return month_index(later) - month_index(earlier)
-
-
-def month_start(date: Column) -> Column:
-    return F.trunc(date, "MM")
-
-
 def date_range(column: str | Column, start: dt.date, end_exclusive: dt.date) -> Column:
     """``start <= column < end_exclusive`` with date literals, so the filter is pushed down."""
     col = F.col(column) if isinstance(column, str) else column

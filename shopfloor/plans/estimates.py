@@ -2,21 +2,21 @@
 
 These trade exactness for cost that does not grow with the number of
 distinct values: a distinct count keeps a fixed-size HLL sketch per group,
-quantiles keep a fixed-size summary per group, top products keep a fixed
-number of counters per task, and the sampled report prices only the rows
-it draws.
+quantiles keep a fixed-size summary per group, and the sampled report prices
+only the rows it draws.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.heavy_hitters import top_weighted
 from shopfloor.operators.joins import membership
 from shopfloor.operators.pricing import price_sales_positive
 from shopfloor.plans.revenue import daily_store_revenue
 from shopfloor.schemas import REVENUE
+from shopfloor.session import new_work_dir
+from shopfloor.sources.sinks import write_snapshot
 from shopfloor.sources.tables import RetailTables
 
 # HLL sketch size (log2 of buckets): about 0.8% relative standard error, exact in list mode for few values.
@@ -45,41 +45,66 @@ def approx_daily_revenue_quantiles(t: RetailTables) -> DataFrame:
     )
 
 
-def approx_top_products(t: RetailTables, k: int = 20, counters: int = 4096) -> DataFrame:
-    """Products selling the most units chain-wide, from one pass with bounded counters per task."""
-    top = top_weighted(t.sale, "pid", "quantity", k, counters)
-    return top.select("pid", F.col("estimate").cast("bigint").alias("units"))
+def approx_top_products(t: RetailTables, k: int = 20) -> DataFrame:
+    """Products selling the most units chain-wide.
+
+    Tasks add up units by product before the shuffle, which moves one row per
+    product and task; with that the exact sums cost less than a sketch.
+    """
+    units = t.sale.groupBy("pid").agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
+    return units.orderBy(F.col("units").desc(), "pid").limit(k)
 
 
 def _uniform(*columns) -> F.Column:
-    """A uniform draw in [0, 1) from a hash of the given columns."""
-    bits = F.xxhash64(*columns)
-    return (F.pmod(bits, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
+    """A uniform draw in (0, 1) from a hash of the given columns."""
+    return (F.pmod(F.xxhash64(*columns), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
 
 
 def sampled_category_revenue(t: RetailTables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Revenue per category and year estimated from a Bernoulli sample of priced sales.
-
-    Each (sale row, category) pair is drawn independently with probability
-    ``fraction``. Its draw is a hash of the seed, the file path and position
-    of the sale row and the category, so the same seed gives the same sample
-    however the files are split into tasks; the full path keeps rows of
-    equally named files in different folders apart. Rows are drawn before
-    the discount join, so only the sampled rows are priced, and the priced
-    copies of a sale that matches several discount rows are drawn together.
+    """Revenue per category and year estimated from a stratified sample of sales.
+
+    A stratum is a category and year. Of its n sale rows at least one and at
+    most ``fraction`` * n (rounded up) are drawn, a row's chance growing with
+    its value at retail price, so bulk orders are not left to luck. The sampled
+    revenue per retail value, times the stratum's whole retail value, is the
+    estimate. Only drawn rows meet the discounts.
+
+    A row's draw is a hash of the seed, its file and its place there, so the
+    same seed on the same files gives the same sample. With a fraction of 1 the
+    result is exact.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    rows = t.sale.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    stratum = ["category_name", "year"]
+    prices = t.broadcast_if_small(t.product.select("pid", F.col("retail_price").cast("double").alias("_price")), "product")
+    value = F.coalesce(F.abs("quantity") * F.col("_price"), F.lit(0.0)) + 0.01
+    rows = (
+        t.sale.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        .join(prices, "pid", "left")
+        .join(membership(t), "pid")
+        .withColumn("year", F.year("time_stamp").cast("int"))
+        .withColumn("_value", value)
     )
-    members = membership(t)
-    drawn = rows.join(members, "pid").where(
-        _uniform(F.lit(seed), F.col("_file"), F.col("_row"), F.col("category_name")) < F.lit(fraction)
+    # At most categories x years rows.
+    strata = rows.groupBy(stratum).agg(F.count("*").alias("_n"), F.sum("_value").alias("_all")).withColumn("_draws", F.ceil(fraction * F.col("_n")))
+    chance = F.when(F.col("_draws") >= F.col("_n"), 1.0).otherwise(F.col("_draws") * F.col("_value") / F.col("_all"))
+    ranked = (
+        rows.join(F.broadcast(strata.withColumnRenamed("year", "_year")), (rows["year"].eqNullSafe(F.col("_year"))) & (rows["category_name"] == strata["category_name"]))
+        .drop(strata["category_name"], "_year")
+        .withColumn("_chance", chance)
+        .withColumn("_order", _uniform(F.lit(seed), "_file", "_row", "category_name") / F.col("_chance"))
+        # The rows of smallest order are drawn; those far beyond the last one need no sorting.
+        .where(F.col("_order") < 2 + 40 / F.col("_draws"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*stratum).orderBy("_order", "_file", "_row")))
+        .where(F.col("_rank") <= F.col("_draws"))
+        .withColumn("_weight", 1 / F.least(F.col("_chance"), F.lit(1.0)))
     )
-    priced = price_sales_positive(drawn, t.product, t.have_discount, t.sale_date)
-    per_group = priced.groupBy("category_name", F.year("time_stamp").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("sampled_rows"), F.sum("revenue_cents").alias("_cents")
+    drawn = t.spark.read.parquet(write_snapshot(ranked, new_work_dir(t.spark, "sampled-sales")))
+    sampled = drawn.groupBy(stratum).agg(
+        F.count("*").alias("sampled_rows"), (F.first("_all") / F.sum(F.col("_value") * F.col("_weight"))).alias("_scale"), F.max(F.col("_draws") >= F.col("_n")).alias("_whole")
     )
-    estimate = (F.col("_cents").cast("double") / F.lit(100.0 * fraction)).cast(REVENUE)
-    return per_group.select("category_name", "year", "sampled_rows", estimate.alias("est_revenue"))
+    priced = price_sales_positive(drawn, t.product, t.have_discount, t.sale_date)
+    revenue = priced.groupBy(stratum).agg(F.sum(F.col("revenue_cents") * F.col("_weight")).alias("_cents"))
+    scale = F.when(F.col("_whole"), 1.0).otherwise(F.col("_scale"))
+    joined = sampled.join(revenue.withColumnRenamed("year", "_y").withColumnRenamed("category_name", "_c"), F.col("category_name").eqNullSafe(F.col("_c")) & F.col("year").eqNullSafe(F.col("_y")), "left")
+    return joined.select(*stratum, "sampled_rows", (F.col("_cents") * scale / 100).cast(REVENUE).alias("est_revenue"))

@@ -23,6 +23,9 @@ from shopfloor.schemas import SALE
 from shopfloor.sources.tables import check_schema
 
 SALE_COLUMNS = [field.name for field in SALE.fields]
+# The file source skips files this much older than the newest one it has seen;
+# files moved in late keep their old time and must load all the same.
+ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ def ingest_sales(spark: SparkSession, source: str, output_dir: str) -> IngestRes
     )
     base = output_dir.rstrip("/")
     (
-        tagged.sortWithinPartitions("outcome", "year", "month")
+        tagged.hint("rebalance", "outcome", "year", "month")
+        .sortWithinPartitions("outcome", "year", "month")
         .write.mode("errorifexists")
         .partitionBy("outcome", "year", "month")
         .parquet(base)
@@ -92,7 +96,7 @@ def load_new_sale_files(
     max_files_per_batch: int | None = None,
 ) -> None:
     """Append every sale file in ``landing`` not loaded before to the table, then stop."""
-    reader = spark.readStream.schema(SALE).format("parquet")
+    reader = spark.readStream.schema(SALE).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = reader.load(landing).select(*SALE_COLUMNS)

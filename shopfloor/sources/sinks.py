@@ -75,12 +75,14 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> Da
 def write_partitioned_by_month(df: DataFrame, path: str, date_column: str = "time_stamp", mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by year and month of a date column.
 
-    Rows are sorted by the partition columns inside each task, so every task
-    keeps one file open at a time however many months it holds.
+    A month's rows are brought together first, and a large month is split, so
+    there are few and full files. Rows are sorted by month inside each task,
+    which keeps one file open at a time however many months it holds.
     """
     (
         df.withColumn("year", F.year(date_column))
         .withColumn("month", F.month(date_column))
+        .hint("rebalance", "year", "month")
         .sortWithinPartitions("year", "month")
         .write.mode(mode)
         .partitionBy("year", "month")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.schemas import ALL_TABLES, RETAIL_TABLES
+from shopfloor.sources.sinks import latest_snapshot
 
 
 class SchemaMismatch(ValueError):
@@ -76,13 +77,24 @@ def read_table(spark: SparkSession, path: str, name: str, schema: T.StructType |
     version = (spark.sparkContext.applicationId, name, declared.json(), *_file_version(spark, path))
     if version not in _SCANS:
         check_schema(name, spark.read.parquet(path).schema, declared)
-        _SCANS[version] = spark.read.schema(declared).parquet(path)
+        # Folders such as year=2021 add columns of their own.
+        _SCANS[version] = spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
     return _SCANS[version]
 
 
+# Tables that the maintenance jobs change; they write snapshots to <root>/<name>.
+MAINTAINED_TABLES = frozenset({"holiday", "city"})
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table's current rows are: its newest committed snapshot, or else ``<root>/<name>.parquet``."""
+    newest = latest_snapshot(spark, f"{root.rstrip('/')}/{name}") if name in MAINTAINED_TABLES else None
+    return newest or table_path(root, name)
+
+
 def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a named table stored as ``<root>/<name>.parquet``."""
-    return read_table(spark, table_path(root, name), name)
+    """Scan a named table as it is now."""
+    return read_table(spark, current_path(spark, root, name), name)
 
 
 def table_rows(spark: SparkSession, path: str) -> int:
@@ -129,6 +141,7 @@ class RetailTables:
         self.root = root
         self.broadcast_max_rows = broadcast_max_rows
         self._frames = dict(frames)
+        self._given = frozenset(frames)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -142,9 +155,9 @@ class RetailTables:
 
     def is_small(self, name: str) -> bool:
         """True when the named table is stored under ``root`` within both broadcast bounds."""
-        if self.root is None or (name in self._frames and name not in LOOKUP_TABLES):
+        if self.root is None or name in self._given:
             return False
-        return is_broadcastable(self.spark, table_path(self.root, name), self.broadcast_max_rows)
+        return is_broadcastable(self.spark, current_path(self.spark, self.root, name), self.broadcast_max_rows)
 
     def broadcast_if_small(self, df: DataFrame, *bounded_by: str) -> DataFrame:
         """Hint ``df`` for broadcast when every table bounding its size is small.
@@ -158,8 +171,8 @@ class RetailTables:
 
     def replace(self, **frames: DataFrame) -> "RetailTables":
         """A bundle that reads the same tables except for the ones given."""
-        merged = {**self._frames, **frames}
-        return RetailTables(self.spark, self.root, self.broadcast_max_rows, **merged)
+        given = {name: self._frames[name] for name in self._given}
+        return RetailTables(self.spark, self.root, self.broadcast_max_rows, **{**given, **frames})
 
     @cached_property
     def sale(self) -> DataFrame:

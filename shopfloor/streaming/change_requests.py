@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from shopfloor.plans.maintenance import validate_holidays, validate_population_changes
 from shopfloor.schemas import CHANGE_REQUESTS
+from shopfloor.sources.ingest import ANY_AGE
 from shopfloor.streaming.batches import committed_batches, read_batches, write_batch
 
 HOLIDAY_WINNERS = T.StructType(
@@ -45,7 +46,7 @@ REQUEST_LOG = T.StructType(
 
 
 def change_request_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CHANGE_REQUESTS).format("parquet")
+    reader = spark.readStream.schema(CHANGE_REQUESTS).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)

@@ -23,7 +23,7 @@ from shopfloor.functions.pricing import sum_revenue
 from shopfloor.operators.joins import campaign_days, membership
 from shopfloor.operators.pricing import price_sales_positive
 from shopfloor.schemas import REVENUE, SALE
-from shopfloor.sources.ingest import null_reason
+from shopfloor.sources.ingest import ANY_AGE, null_reason
 from shopfloor.sources.tables import RetailTables
 from shopfloor.streaming.batches import read_batches, read_latest_per_key, write_batch
 
@@ -54,7 +54,7 @@ QUARANTINED_SALE = T.StructType([*SALE.fields, T.StructField("reason", T.StringT
 
 def sale_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sale files arriving in ``landing``, read as a stream under the declared schema."""
-    reader = spark.readStream.schema(SALE).format("parquet")
+    reader = spark.readStream.schema(SALE).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)

@@ -89,3 +89,17 @@ def test_sample_is_repeatable_and_estimates_totals(spark, t, root):
         exact[(r.category_name, int(r.month[:4]))] += r.revenue or 0
     est_total = sum(row[3] for row in a)
     assert abs(est_total - sum(exact.values())) <= Decimal("0.05") * sum(exact.values())
+
+
+def test_one_percent_sample_is_close_in_large_groups(t, root):
+    """At most one percent of a stratum's rows, and nearly always within a tenth of its revenue."""
+    exact = {(r.category_name, r.year): r for r in estimates.sampled_category_revenue(t, fraction=1.0).collect()}
+    close = total = 0
+    for seed in range(3):
+        for r in estimates.sampled_category_revenue(t, fraction=0.05, seed=seed).collect():
+            rows = exact[r.category_name, r.year].sampled_rows
+            assert 1 <= r.sampled_rows <= -(-rows * 5 // 100)
+            if rows >= 2000:
+                total += 1
+                close += abs(r.est_revenue - exact[r.category_name, r.year].est_revenue) <= exact[r.category_name, r.year].est_revenue / 10
+    assert total == 0 or close >= 0.95 * total
