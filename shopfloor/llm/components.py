@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label has changed.
     """
     edges = edges.where("a <> b")
-    both = written(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
+    both = written(edges.select(ways).select("way.*").distinct(), "edges")
     labels = written(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")), "labels")
     changed = not labels.isEmpty()
     while changed:
