@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     halve long chains. Labels are written after each round; rounds end when no
     label has changed.
     """
-    edges = edges.where("a <> b")
+    edges = edges.where("a <> b").distinct()
     ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
     both = written(edges.select(ways).select("way.*").distinct(), "edges")
     labels = written(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")), "labels")

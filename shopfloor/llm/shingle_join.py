@@ -150,32 +150,47 @@ class Blocks:
 def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarray, tasks: int) -> DataFrame:
     """(a, b): documents tied to the smallest document that shares a block with them.
 
-    Equal blocks meet in a shuffle by their keys. A task first ties what it can
-    see itself and passes on only the smallest document of each key, so a key
-    that many documents share costs one row a batch. Two documents with many
-    blocks in common are tied once in each task, so few and large tasks do best.
+    Equal blocks meet in a shuffle that deals their keys; a row holds all keys
+    that a document sends to one task. A task first ties what it can see itself
+    and passes on only the smallest document of each key, so a key that many
+    documents share costs one row a batch.
+
+    Near copies share many keys and would be tied in every task. A document's
+    smallest key goes with all its rows: two documents with the same one meet
+    where it is dealt, so they need no tie for any other key.
     """
     blocks = Blocks(percent, common)
-    names = ["key", "a", "b"]
-
-    def ties(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        later, first = later_owners(keys, owners)
-        return later, np.unique(np.stack([owners[later], first[later]], axis=1), axis=0)
+    names = ["task", "a", "b", "smallest", "keys"]
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(by_size, batches)):
             batch = batch.filter(batch.column(0).is_valid())
             batch = batch.take(np.argsort(batch.column(0).to_numpy(), kind="stable"))
-            keys = [blocks.keys(s) if len(s) else s for s in shingle_sets(batch.column(1).to_pylist(), size)]
-            if not keys:
+            ids = batch.column(0).to_numpy()
+            sets = [(i, blocks.keys(s)) for i, s in enumerate(shingle_sets(batch.column(1).to_pylist(), size)) if len(s)]
+            if not sets:
                 continue
-            owners = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
-            keys = np.concatenate(keys)
-            later, tied = ties(keys, owners)
+            keys = np.concatenate([k for _, k in sets])
+            row = np.repeat([i for i, _ in sets], [len(k) for _, k in sets])
+            smallest = np.zeros(len(ids), dtype=np.uint64)
+            smallest[[i for i, _ in sets]] = [k.min() for _, k in sets]
+            later, first = later_owners(keys, ids[row])
+            tied = np.unique(np.stack([ids[row[later]], first[later]], axis=1), axis=0)
+            none = [pa.nulls(len(tied), pa.int64()), pa.nulls(len(tied), pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array((tied[:, 0] % tasks).astype(np.int32)), pa.array(tied[:, 0]), pa.array(tied[:, 1]), *none], names=names)
+
+            keys, row = keys[~later], row[~later]
+            place = row * tasks + (keys % np.uint64(tasks)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            keys, place = keys[order], place[order]
+            start = np.nonzero(np.append(True, place[1:] != place[:-1]))[0] if len(keys) else place
+            bounds = pa.py_buffer((8 * np.append(start, len(keys))).astype(np.int32))
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, bounds, pa.py_buffer(keys.astype("<u8").tobytes())])
+            row = place[start] // tasks
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[~later].view(np.int64)), pa.array(owners[~later]), pa.nulls(int((~later).sum()), pa.int64())], names=names
+                [pa.array((place[start] % tasks).astype(np.int32)), pa.array(ids[row]), pa.nulls(len(start), pa.int64()), pa.array(smallest[row].view(np.int64)), packed],
+                names=names,
             )
-            yield pa.RecordBatch.from_arrays([pa.array(tied[:, 0]), pa.array(tied[:, 0]), pa.array(tied[:, 1])], names=names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -184,13 +199,19 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
         table = pa.Table.from_batches(batches)
         yield from table.filter(pa.compute.is_valid(table["b"])).select(["a", "b"]).to_batches()
         table = table.filter(pa.compute.is_null(table["b"]))
-        owners, keys = table["a"].to_numpy(), table["key"].to_numpy()
-        order = np.argsort(owners, kind="stable")
-        _, tied = ties(keys[order], owners[order])
+        table = table.take(np.argsort(table["a"].to_numpy(), kind="stable"))
+        ids, smallest = table["a"].to_numpy(), table["smallest"].to_numpy().view(np.uint64)
+        row = np.repeat(np.arange(len(ids)), pa.compute.binary_length(table["keys"]).to_numpy() // 8)
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype="<u8")
+        later, first = later_owners(keys, ids[row])
+        keys, row, first = keys[later], row[later], first[later]
+        own, others = smallest[row], smallest[np.searchsorted(ids, first)]
+        needed = (own != others) | (keys == own)
+        tied = np.unique(np.stack([ids[row[needed]], first[needed]], axis=1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(tied[:, 0]), pa.array(tied[:, 1])], names=["a", "b"])
 
-    shared = texts.mapInArrow(share, "key long, a long, b long")
-    return shared.repartition(tasks, "key").mapInArrow(meet, "a long, b long")
+    shared = texts.mapInArrow(share, "task int, a long, b long, smallest long, keys binary")
+    return shared.repartitionById(tasks, "task").mapInArrow(meet, "a long, b long")
 
 
 def linked_rows(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -267,7 +288,7 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
     common = common_counters(passed.where("part is not null").select("part", "counts"))
     same_set = ["n_shingles", "low", "high"]
     firsts = signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(candidate_edges(texts, size, percent, common, math.ceil(tasks / 4)))
+    groups = connected_components(candidate_edges(texts, size, percent, common, tasks))
 
     grouped = firsts.select(F.col("first_id").alias("node"), "n_shingles").join(groups, "node")
     weights = grouped.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
