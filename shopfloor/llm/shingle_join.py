@@ -32,9 +32,11 @@ from shopfloor.llm.texts import by_size, texts_of
 from shopfloor.llm.work_tables import written
 
 # Counters of the table that tells common n-grams from rare ones, and the parts it is added up in.
-COUNTER_BITS = 20
+COUNTER_BITS = 21
 COUNTERS = 1 << COUNTER_BITS
 PARTS = 16
+# Bytes of a block's key. Keys that fall together by chance only lead to a product too many.
+KEY_BYTES = 5
 
 
 def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
@@ -60,17 +62,18 @@ def signed_sets(texts: DataFrame, size: int) -> DataFrame:
 
     Rows with a doc_id or n_shingles: each document's set size and a 128-bit
     signature of its set. Rows with a ``part``: counts of all n-grams in a table
-    of fixed size, added up by task and cut into parts.
+    of fixed size, up to 255 in each task, cut into parts.
     """
     names = ["doc_id", "n_shingles", "low", "high", "part", "counts"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, dtype=np.uint32)
+        counts = np.zeros(COUNTERS, dtype=np.uint8)
         for batch in chain.from_iterable(map(by_size, batches)):
             sets = shingle_sets(batch.column(1).to_pylist(), size)
             if not sets:
                 continue
-            counts += np.bincount(counter_of(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
+            found, times = np.unique(counter_of(np.concatenate(sets)), return_counts=True)
+            counts[found] = np.minimum(counts[found] + times, 255)
             columns = [
                 np.array([len(s) for s in sets], dtype=np.int64),
                 np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
@@ -78,7 +81,7 @@ def signed_sets(texts: DataFrame, size: int) -> DataFrame:
             ]
             none = [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns), *none], names=names)
-        parts = [part.astype("<u4").tobytes() for part in counts.reshape(PARTS, -1)]
+        parts = [part.tobytes() for part in counts.reshape(PARTS, -1)]
         none = [pa.nulls(PARTS, pa.int64())] * 4
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
@@ -100,9 +103,9 @@ def common_counters(parts: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                values = np.frombuffer(counts.as_py(), dtype="<u4").astype(np.uint64)
+                values = np.frombuffer(counts.as_py(), dtype=np.uint8).astype(np.uint64)
                 sums[part] = sums[part] + values if part in sums else values
-        common = [np.packbits(v > 32 + 4 * v.mean()).tobytes() for v in sums.values()]
+        common = [np.packbits(v > 16 + 2 * v.mean()).tobytes() for v in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(common, pa.binary())], names=["part", "common"])
 
     rows = parts.repartition(PARTS, "part").mapInArrow(add, "part int, common binary").collect()
@@ -144,7 +147,7 @@ class Blocks:
                 used = np.arange(blocks)
             label = np.uint64(size_class << 40) + used.astype(np.uint64)
             keys.append(mixed(sums[bounds[used + 1]] - sums[bounds[used]] + mixed(label + np.uint64(1))))
-        return np.concatenate(keys)
+        return np.concatenate(keys) >> np.uint64(64 - 8 * KEY_BYTES)
 
 
 def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarray, tasks: int) -> DataFrame:
@@ -184,8 +187,9 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
             order = np.argsort(place, kind="stable")
             keys, place = keys[order], place[order]
             start = np.nonzero(np.append(True, place[1:] != place[:-1]))[0] if len(keys) else place
-            bounds = pa.py_buffer((8 * np.append(start, len(keys))).astype(np.int32))
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, bounds, pa.py_buffer(keys.astype("<u8").tobytes())])
+            bounds = pa.py_buffer((KEY_BYTES * np.append(start, len(keys))).astype(np.int32))
+            data = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, bounds, pa.py_buffer(data)])
             row = place[start] // tasks
             yield pa.RecordBatch.from_arrays(
                 [pa.array((place[start] % tasks).astype(np.int32)), pa.array(ids[row]), pa.nulls(len(start), pa.int64()), pa.array(smallest[row].view(np.int64)), packed],
@@ -201,8 +205,10 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
         table = table.filter(pa.compute.is_null(table["b"]))
         table = table.take(np.argsort(table["a"].to_numpy(), kind="stable"))
         ids, smallest = table["a"].to_numpy(), table["smallest"].to_numpy().view(np.uint64)
-        row = np.repeat(np.arange(len(ids)), pa.compute.binary_length(table["keys"]).to_numpy() // 8)
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype="<u8")
+        row = np.repeat(np.arange(len(ids)), pa.compute.binary_length(table["keys"]).to_numpy() // KEY_BYTES)
+        whole = np.zeros((len(row), 8), dtype=np.uint8)
+        whole[:, :KEY_BYTES] = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=np.uint8).reshape(-1, KEY_BYTES)
+        keys = whole.view("<u8").ravel()
         later, first = later_owners(keys, ids[row])
         keys, row, first = keys[later], row[later], first[later]
         own, others = smallest[row], smallest[np.searchsorted(ids, first)]
@@ -217,7 +223,7 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
 def linked_rows(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Components of rows, as the position of each one's first row, when left rows meet right rows.
 
-    Rows are numbered left first. For each right row the product with all left
+    Rows are numbered left first; without right rows the left ones meet each other. For each right row the product with all left
     rows adds up one column after another; pairs whose overlap is below the
     bound from their sizes are dropped.
     """
@@ -227,7 +233,7 @@ def linked_rows(left: list[np.ndarray], right: list[np.ndarray], percent: int) -
     order = np.argsort(entries, kind="stable")
     rows = np.repeat(np.arange(len(left)), sizes)[order]
     columns, start, count = np.unique(entries[order], return_index=True, return_counts=True)
-    for number, shingles in enumerate(right, len(left)):
+    for number, shingles in enumerate(right, len(left)) if right else enumerate(left):
         at = np.searchsorted(columns, shingles)
         at[at == len(columns)] = 0
         at = at[columns[at] == shingles]
@@ -244,7 +250,8 @@ def linked_rows(left: list[np.ndarray], right: list[np.ndarray], percent: int) -
 def product_links(cells: DataFrame, percent: int, tasks: int) -> DataFrame:
     """(a, b) links that span the linked documents of each cell.
 
-    ``cells`` has cell, side (left rows meet right rows), doc_id and shingles.
+    ``cells`` has cell, left, doc_id and shingles: left rows meet the other rows
+    of their cell, or each other if there are no others.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,7 +316,7 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
     )
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cell = F.xxhash64("group", "block").alias("cell")
-    right = rows.select(cell, F.lit(False).alias("left"), "doc_id", "shingles")
+    right = rows.where("block > 0").select(cell, F.lit(False).alias("left"), "doc_id", "shingles")
     hubs = rows.where("block = 0").withColumn("block", every_block).select(cell, F.lit(True).alias("left"), "doc_id", "shingles")
     links = written(product_links(hubs.union(right), percent, tasks), "links")
     components = connected_components(links)
