@@ -76,12 +76,12 @@ def read_token_starts(spark: SparkSession, folder: str) -> DataFrame:
 def with_starts(files: DataFrame) -> DataFrame:
     """Token files with each document's start in the whole corpus.
 
-    The window runs over one row per file.
+    The window runs over one row per file, and these few rows go to every task.
     """
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("part_start"))
-    return files.join(starts, "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
+    return files.join(F.broadcast(starts), "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 
 def read_token_checksums(spark: SparkSession, folder: str) -> DataFrame:
