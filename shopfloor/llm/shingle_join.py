@@ -37,6 +37,7 @@ COUNTERS = 1 << COUNTER_BITS
 PARTS = 16
 # Bytes of a block's key. Keys that fall together by chance only lead to a product too many.
 KEY_BYTES = 5
+LONGS = pa.list_(pa.int64())
 
 
 def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
@@ -154,16 +155,16 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
     """(a, b): documents tied to the smallest document that shares a block with them.
 
     Equal blocks meet in a shuffle that deals their keys; a row holds all keys
-    that a document sends to one task. A task first ties what it can see itself
-    and passes on only the smallest document of each key, so a key that many
-    documents share costs one row a batch.
+    that a batch of documents sends to one task. A task first ties what it can
+    see itself and passes on only the smallest document of each key, so a key
+    that many documents share costs one entry a batch.
 
     Near copies share many keys and would be tied in every task. A document's
     smallest key goes with all its rows: two documents with the same one meet
     where it is dealt, so they need no tie for any other key.
     """
     blocks = Blocks(percent, common)
-    names = ["task", "a", "b", "smallest", "keys"]
+    fields = {"task": pa.int32(), "a": LONGS, "b": LONGS, "smallest": LONGS, "counts": LONGS, "keys": pa.binary()}
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(by_size, batches)):
@@ -179,47 +180,66 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
             smallest[[i for i, _ in sets]] = [k.min() for _, k in sets]
             later, first = later_owners(keys, ids[row])
             tied = np.unique(np.stack([ids[row[later]], first[later]], axis=1), axis=0)
-            none = [pa.nulls(len(tied), pa.int64()), pa.nulls(len(tied), pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array((tied[:, 0] % tasks).astype(np.int32)), pa.array(tied[:, 0]), pa.array(tied[:, 1]), *none], names=names)
+            ties = {"task": [ids[0] % tasks], "a": [tied[:, 0]], "b": [tied[:, 1]]}
 
             keys, row = keys[~later], row[~later]
-            place = row * tasks + (keys % np.uint64(tasks)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            keys, place = keys[order], place[order]
-            start = np.nonzero(np.append(True, place[1:] != place[:-1]))[0] if len(keys) else place
-            bounds = pa.py_buffer((KEY_BYTES * np.append(start, len(keys))).astype(np.int32))
+            order = np.argsort(keys % np.uint64(tasks), kind="stable")
+            keys, row = keys[order], row[order]
+            task = (keys % np.uint64(tasks)).astype(np.int32)
+            # A piece is what one document sends to one task.
+            piece = starts((task.astype(np.int64) * len(ids)) + row)
+            counts = np.diff(np.append(piece, len(keys)))
+            dealt = starts(task[piece])
             data = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, bounds, pa.py_buffer(data)])
-            row = place[start] // tasks
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((place[start] % tasks).astype(np.int32)), pa.array(ids[row]), pa.nulls(len(start), pa.int64()), pa.array(smallest[row].view(np.int64)), packed],
-                names=names,
-            )
+            edges = np.append(piece[dealt], len(keys)) * KEY_BYTES
+            sent = {
+                "task": task[piece[dealt]],
+                "a": lists(ids[row[piece]], dealt),
+                "smallest": lists(smallest[row[piece]].view(np.int64), dealt),
+                "counts": lists(counts, dealt),
+                "keys": [data[i:j] for i, j in zip(edges[:-1], edges[1:])],
+            }
+            for columns in (ties, sent):
+                rows = len(columns["task"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[name], kind) if name in columns else pa.nulls(rows, kind) for name, kind in fields.items()], names=list(fields)
+                )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        yield from table.filter(pa.compute.is_valid(table["b"])).select(["a", "b"]).to_batches()
+        ties = table.filter(pa.compute.is_valid(table["b"]))
+        yield from pa.table({name: pa.compute.list_flatten(ties[name]) for name in ("a", "b")}).to_batches()
         table = table.filter(pa.compute.is_null(table["b"]))
-        table = table.take(np.argsort(table["a"].to_numpy(), kind="stable"))
-        ids, smallest = table["a"].to_numpy(), table["smallest"].to_numpy().view(np.uint64)
-        row = np.repeat(np.arange(len(ids)), pa.compute.binary_length(table["keys"]).to_numpy() // KEY_BYTES)
-        whole = np.zeros((len(row), 8), dtype=np.uint8)
+        ids, smallest, counts = (pa.compute.list_flatten(table[name]).to_numpy() for name in ("a", "smallest", "counts"))
+        whole = np.zeros((int(counts.sum()), 8), dtype=np.uint8)
         whole[:, :KEY_BYTES] = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=np.uint8).reshape(-1, KEY_BYTES)
-        keys = whole.view("<u8").ravel()
-        later, first = later_owners(keys, ids[row])
-        keys, row, first = keys[later], row[later], first[later]
-        own, others = smallest[row], smallest[np.searchsorted(ids, first)]
+        owner = np.repeat(ids, counts)
+        order = np.argsort(owner, kind="stable")
+        keys, owner, own = whole.view("<u8").ravel()[order], owner[order], np.repeat(smallest.view(np.uint64), counts)[order]
+        later, first = later_owners(keys, owner)
+        others = own[np.searchsorted(owner, first[later])]
+        keys, owner, first, own = keys[later], owner[later], first[later], own[later]
         needed = (own != others) | (keys == own)
-        tied = np.unique(np.stack([ids[row[needed]], first[needed]], axis=1), axis=0)
+        tied = np.unique(np.stack([owner[needed], first[needed]], axis=1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(tied[:, 0]), pa.array(tied[:, 1])], names=["a", "b"])
 
-    shared = texts.mapInArrow(share, "task int, a long, b long, smallest long, keys binary")
+    shared = texts.mapInArrow(share, "task int, a array<long>, b array<long>, smallest array<long>, counts array<long>, keys binary")
     return shared.repartitionById(tasks, "task").mapInArrow(meet, "a long, b long")
 
 
+def starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.nonzero(np.append(True, values[1:] != values[:-1]))[0] if len(values) else np.zeros(0, dtype=np.int64)
+
+
+def lists(values: np.ndarray, at: np.ndarray) -> pa.ListArray:
+    """The values cut into lists that start at the given places."""
+    return pa.ListArray.from_arrays(pa.array(np.append(at, len(values)), pa.int32()), pa.array(values))
+
+
 def linked_rows(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Components of rows, as the position of each one's first row, when left rows meet right rows.
 

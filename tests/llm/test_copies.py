@@ -26,8 +26,8 @@ def brute_components(texts: dict, size: int, percent: int) -> dict:
 def test_components_equal_brute_force(spark):
     docs = documents(spark)
     texts = {row["doc_id"]: row["text"] for row in docs.collect()}
-    for size, percent, block in ((4, 85, 1 << 17), (5, 80, 200)):
-        rows = by_id(shingle_join.jaccard_components(docs, size, percent, block_shingles=block))
+    for size, percent, block, task_bytes in ((4, 85, 1 << 17, 16_000_000), (5, 80, 200, 20_000)):
+        rows = by_id(shingle_join.jaccard_components(docs, size, percent, block_shingles=block, task_bytes=task_bytes))
         assert {doc: tuple(row[1:]) for doc, row in rows.items()} == brute_components(texts, size, percent)
 
 
