@@ -183,7 +183,9 @@ def top_state_per_category(t: RetailTables, year: int, month: int) -> DataFrame:
         return t.spark.createDataFrame([], schema)
     sales = t.sale.where(month_range("time_stamp", year, month))
     located = sales.join(t.store.select("store_number", "state"), "store_number")
-    categorised = located.join(t.assign_to.select("pid", "category_name"), "pid")
+    # Summed per product first, so a product with many sales meets its categories as a few rows.
+    per_product = located.groupBy("pid", "state").agg(F.sum("quantity").alias("quantity"))
+    categorised = per_product.join(t.assign_to.select("pid", "category_name"), "pid")
     units = categorised.groupBy("category_name", "state").agg(F.sum("quantity").alias("number_of_unit"))
     return rank_leaders(units, "category_name", "number_of_unit").orderBy("category_name", "state")
 
@@ -254,8 +256,9 @@ def restaurant_impact(t: RetailTables) -> DataFrame:
     known = t.category.select("category_name")
     categories = t.assign_to.join(known, "category_name", "left_semi").select("pid", "category_name")
     categories = t.broadcast_if_small(categories, "assign_to")
-    sales = t.sale.join(t.store.select("store_number", "restaurant"), "store_number").join(categories, "pid")
-    grouped = sales.groupBy("category_name", "restaurant").agg(F.sum("quantity").alias("quantity_sold"))
+    located = t.sale.join(t.store.select("store_number", "restaurant"), "store_number")
+    per_product = located.groupBy("pid", "restaurant").agg(F.sum("quantity").alias("quantity"))
+    grouped = per_product.join(categories, "pid").groupBy("category_name", "restaurant").agg(F.sum("quantity").alias("quantity_sold"))
     return grouped.orderBy(F.col("category_name"), F.col("restaurant").asc_nulls_last()).select(
         F.col("category_name").alias("category"),
         F.when(F.col("restaurant") == F.lit(False), F.lit("Non-restaurant")).otherwise(F.lit("Restaurant")).alias("store_type"),

@@ -17,7 +17,7 @@ from shopfloor.functions.calendar import month_index, month_label_of_index
 from shopfloor.functions.pricing import cents_to_revenue, revenue_cents, sum_revenue
 from shopfloor.operators.aggregates import rank_within_groups, top_k_per_group
 from shopfloor.operators.joins import campaign_days, membership
-from shopfloor.operators.pricing import discounted_sales, priced_sales
+from shopfloor.operators.pricing import discounted_sales, price_sales_positive, priced_sales
 from shopfloor.plans.reports import city_size_sales, yearly_store_revenue
 from shopfloor.schemas import REVENUE
 from shopfloor.sources.tables import RetailTables
@@ -355,7 +355,7 @@ def discount_cost_by_category(t: RetailTables) -> DataFrame:
     Priced by the store rule; ``discount_cost`` is the retail value minus the
     revenue, so a discount price above retail shows as a negative cost.
     """
-    priced = store_priced_sales(t).join(t.product.select("pid", "retail_price"), "pid")
+    priced = price_sales_positive(t.sale, t.product, t.have_discount, t.sale_date)
     retail_cents = revenue_cents(F.col("retail_price"), F.col("quantity"))
     per_product = priced.groupBy("pid", F.year("time_stamp").alias("year")).agg(
         F.sum(retail_cents).alias("retail_cents"), F.sum("revenue_cents").alias("revenue_cents")
