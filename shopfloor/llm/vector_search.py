@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by balanced posting lists.
 
 Centroids of a balanced clustering stand for lists of vectors. Vectors between
-clusters go to several lists. A small graph over the centroids, held in memory
-by every task, finds the lists near a vector; those much further away than the
-nearest are skipped. Each list then meets its queries in one place.
+clusters go to several lists, found by a small graph over the centroids that
+every task holds in memory. How many lists a query has to read differs by table
+and grows with it, so it is measured: some queries are compared with all vectors,
+and the lists that hold what they should find tell how far to read. Each list
+then meets its queries in one place.
 
 The search is for the largest inner product. One more dimension makes all
 vectors equally long, so that the largest product is the smallest distance.
@@ -109,6 +111,12 @@ class CentroidGraph:
             seen |= ~np.isfinite(far)
         return found[:, :lists], np.sqrt(far[:, :lists])
 
+    def ranked(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids by their distance from each point, and these distances."""
+        far = np.sqrt(np.maximum(distances(points, self.centroids), 0))
+        order = np.argsort(far, axis=1, kind="stable")
+        return order, np.take_along_axis(far, order, axis=1)
+
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a**2).sum(axis=1)[:, None] - 2 * a @ b.T + (b**2).sum(axis=1)
@@ -156,6 +164,46 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<f4").reshape(len(column), -1)
 
 
+def lists_needed(queries: DataFrame, postings: DataFrame, graph: CentroidGraph, k: int, replicas: int, recall: float, sample: int) -> int:
+    """How many of its nearest lists a query must read to find a share ``recall`` of its ``k`` nearest vectors.
+
+    Measured on ``sample`` queries, each compared with every listed vector.
+    """
+    drawn = queries.select("key", "vector").orderBy("key").limit(sample).toArrow()
+    if not drawn.num_rows:
+        return 0
+    own, points = drawn["key"].to_numpy(), as_matrix(drawn["vector"])
+    place_of = np.argsort(graph.ranked(graph.lifted(points, stored=False))[0], axis=1)
+    questions = np.arange(len(points))[:, None]
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = np.empty((len(points), 0))
+        key = place = np.empty((len(points), 0), dtype=np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.tile(batch["key"].to_numpy(), (len(points), 1))
+            products = points.astype(np.float64) @ as_matrix(batch["vector"]).astype(np.float64).T
+            products[keys == own[:, None]] = -np.inf
+            score = np.concatenate([score, products], axis=1)
+            key = np.concatenate([key, keys], axis=1)
+            place = np.concatenate([place, place_of[:, batch["list"].to_numpy()]], axis=1)
+            # A vector is in up to ``replicas`` lists, so this many rows hold k different ones.
+            best = np.argsort(-score, axis=1, kind="stable")[:, : k * replicas]
+            score, key, place = score[questions, best], key[questions, best], place[questions, best]
+        row, column = np.nonzero(np.isfinite(score))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(row), pa.array(key[row, column]), pa.array(score[row, column]), pa.array(place[row, column])], names=["question", "key", "score", "place"]
+        )
+
+    # Products of one pair can differ in their last bits between tasks.
+    found = postings.mapInArrow(nearest, "question long, key long, score double, place long")
+    vectors = found.groupBy("question", "key").agg(F.max("score").alias("score"), F.min("place").alias("place"))
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "key", "place"))), 1, k)
+    places = sorted(place for row in vectors.groupBy("question").agg(best.alias("near")).select("near.place").collect() for place in row[0])
+    return places[math.ceil(recall * len(places)) - 1] + 1 if places else 0
+
+
 def nearest_vectors(
     embeddings: DataFrame,
     every: int = 20,
@@ -166,6 +214,8 @@ def nearest_vectors(
     closure: float = 0.1,
     lists: int = 64,
     ratio: float = 0.3,
+    recall: float = 0.98,
+    trials: int = 256,
     block: int = 4096,
     rows_per_task: int = 20_000,
 ) -> DataFrame:
@@ -180,8 +230,10 @@ def nearest_vectors(
     Clusters are fitted on at most ``sample`` vectors, whose number bounds what
     each task holds in memory, and every vector is then listed. A vector is
     listed up to ``replicas`` times, where a centroid is at most ``closure``
-    further away than its nearest. A query reads up to ``lists`` lists, those at
-    most ``ratio`` further away than its nearest.
+    further away than its nearest. A query reads as many lists as ``trials``
+    queries need to find a share ``recall`` of their nearest vectors, and in any
+    case those of its ``lists`` nearest that are at most ``ratio`` further away
+    than the first.
     """
     empty = "query_id long, rank int, vec_id long, score double"
     spark = embeddings.sparkSession
@@ -212,26 +264,31 @@ def nearest_vectors(
     size = max(8, math.ceil(list_size * len(points) / count))
     graph = CentroidGraph.build(balanced_clusters(blank.lifted(points, stored=True), size), length)
 
-    def listed(stored: bool, most: int, further: float):
+    def listed(stored: bool, most: int, further: float, always: int = 0):
+        step = max(1, min(1000, 64_000 // max(most, always)))
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                for at in range(0, whole.num_rows, 1000):
-                    batch = whole.slice(at, 1000)
-                    found, far = graph.nearest(graph.lifted(as_matrix(batch["vector"]), stored), most)
-                    row, place = np.nonzero(far <= (1 + further) * far[:, :1] + 1e-6)
+                for at in range(0, whole.num_rows, step):
+                    batch = whole.slice(at, step)
+                    points = graph.lifted(as_matrix(batch["vector"]), stored)
+                    found, far = graph.nearest(points, most) if stored else graph.ranked(points)
+                    order = np.arange(found.shape[1])
+                    row, place = np.nonzero((order < always) | (order < most) & (far <= (1 + further) * far[:, :1] + 1e-6))
                     taken = batch.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([pa.array(found[row, place].astype(np.int64)), *taken.columns], names=["list", "key", "vector", "ids"])
 
         return run
 
     asked = valid.where(F.col("vec_id") % every == 0).select("vec_id", F.xxhash64("vector").alias("key"))
-    queries = indexed.join(asked.select("key").distinct(), "key", "left_semi").select("key", "vector", "ids")
+    queries = written(indexed.join(asked.select("key").distinct(), "key", "left_semi").select("key", "vector", "ids"), "queries")
     postings = written(indexed.mapInArrow(listed(True, replicas, closure), f"list long, {VECTORS}"), "postings")
+    needed = lists_needed(queries, postings, graph, k, replicas, recall, trials)
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / block).alias("blocks"))
     cell = F.xxhash64("list", "block").alias("cell")
     stored = postings.join(blocks, "list").withColumn("block", F.pmod("key", "blocks")).select(cell, F.lit(False).alias("asks"), "key", "vector", "ids")
     asking = (
-        queries.mapInArrow(listed(False, lists, ratio), f"list long, {VECTORS}").join(blocks, "list")
+        queries.mapInArrow(listed(False, lists, ratio, needed), f"list long, {VECTORS}").join(blocks, "list")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(cell, F.lit(True).alias("asks"), "key", "vector", F.array().cast("array<long>").alias("ids"))
     )
@@ -254,7 +311,8 @@ def nearest_vectors(
                     some = questions.slice(at, 512)
                     yield best(some["key"].to_numpy(), as_matrix(some["vector"].combine_chunks()).astype(np.float64), candidates, ids, k + 1)
 
-    found = asking.union(stored).repartition(tasks, "cell").mapInArrow(meet, "key long, vec_id long, score double")
+    asks = queries.count() * min(max(lists, needed), len(graph.centroids))
+    found = asking.union(stored).repartition(tasks + asks // rows_per_task, "cell").mapInArrow(meet, "key long, vec_id long, score double")
     ranked = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("away"), "vec_id"))), 1, k + 1)
     answers = found.groupBy("key").agg(ranked.alias("near"))
     own = asked.withColumnRenamed("vec_id", "query_id").join(answers, "key")

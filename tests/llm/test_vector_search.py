@@ -35,6 +35,21 @@ def test_recall_ties_and_odd_vectors(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_recall_with_many_more_lists_than_are_read_at_least(spark):
+    points = np.random.default_rng(12).normal(size=(6000, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for row in nearest_vectors(table, list_size=12, lists=16).collect():
+        found[row["query_id"]].add(row["vec_id"])
+    assert len(found) == 300
+    hits = 0
+    for query, near in found.items():
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(near & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.95 * 20 * len(found)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_vectors(table).orderBy("rank").collect()] == [(0, 1, 1, 0.5), (0, 2, 2, 0.0)]
