@@ -69,6 +69,20 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert all(found[i]["kept"] for i in range(80))
 
 
+def test_copies_and_rare_classes_do_not_set_their_own_bands(spark):
+    rng = random.Random(8)
+    easy = "time people water world house school night story place light river music paper money family market".split()
+    harder = easy[:8] + "quokka fjordic zephyrs gnocchi sphinxes vortexes".split()
+    varied = [" ".join(rng.choices(easy, k=90 - i // 4) + rng.choices(harder, k=i // 4)) for i in range(80)]
+    # Made-up junk: alone in its length class, alone in its language, and most of a length class.
+    junk = [" ".join("".join(rng.choices("qxzjkvw", k=7)) for _ in range(n)) for n in (400, 22, *[180] * 22)]
+    rows = [(i, text, "en") for i, text in enumerate(varied)] + [(100 + i, varied[0], "en") for i in range(300)]
+    rows += [(1000 + i, text, "xx" if i == 1 else "en") for i, text in enumerate(junk)]
+    found = by_id(fertility.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_repeated=100))
+    assert all(found[i]["kept"] for i in range(80))
+    assert not any(found[1000 + i]["kept"] for i in range(len(junk)))
+
+
 PATTERNS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
     ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
