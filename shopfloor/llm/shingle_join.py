@@ -375,4 +375,6 @@ def one_of_each_component(docs: DataFrame, size: int = 5, percent: int = 80) ->
     marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id")).join(staying, F.col("id") == F.col("staying"), "left")
     kept = marked.where("staying is not null or id is null").select("row.*")
     repeated = components.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    if repeated.isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(kept.where("doc_id is null"))

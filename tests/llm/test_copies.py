@@ -42,6 +42,12 @@ def test_one_of_each_component_stays_with_all_columns(spark):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_rows_without_id_stay_beside_a_repeated_id(spark):
+    rows = [(1, "one text"), (1, "one text"), (None, "same"), (None, "same"), (None, None), (None, None)]
+    kept = shingle_join.one_of_each_component(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[1:]))
+
+
 def test_repeated_passages_equal_brute_force(spark):
     docs = documents(spark)
     words = {row["doc_id"]: (row["text"] or "").encode().split() for row in docs.collect()}
