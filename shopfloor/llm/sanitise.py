@@ -1,7 +1,7 @@
 """Find personal data, and the words that give it away.
 
-Addresses and numbers are found by their form. Around them stand words that can
-reveal them even when they are masked: a nickname that only ever appears next to
+Addresses and numbers are found by their form. In the same texts stand words that
+can reveal them even when they are masked: a nickname that only ever appears with
 one mail address names its owner anywhere. How much a word tells about an entity
 is measured over the whole corpus, as the share of the entity's information that
 the word carries, and words above a threshold are personal data too.
@@ -32,7 +32,7 @@ CARD = re.compile(rb"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 MARKS = 1 << 20
-REACH = 5
+HELD = 200_000
 
 
 def digits(text: bytes) -> bytes:
@@ -77,27 +77,18 @@ def in_characters(text: bytes, spans: list[tuple[int, str, int]]) -> list[str]:
     return [f"{kind}:{places[start]}:{places[end]}" for start, kind, end in spans]
 
 
-def surroundings(text: bytes, spans: list[tuple[int, str, int]]) -> list[str]:
-    """For each span its value and the words around it, other spans left out."""
-    masked = bytearray(text)
-    for start, _, end in spans:
-        masked[start:end] = b" " * (end - start)
-    near = []
-    for start, kind, end in spans:
-        before = WORD.findall(cut_words(masked[max(0, start - 40 * REACH) : start], left=start > 40 * REACH).lower())[-REACH:]
-        after = WORD.findall(cut_words(masked[end : end + 40 * REACH], right=end + 40 * REACH < len(text)).lower())[:REACH]
-        value = digits(text[start:end]) if kind != "email" else text[start:end].lower()
-        near.append(f"{kind}:{value.decode()}\t" + b" ".join(before + after).decode())
-    return near
+def entities(text: bytes, spans: list[tuple[int, str, int]]) -> list[str]:
+    """The different values of the spans, each after its kind."""
+    values = ((kind, text[start:end].lower() if kind == "email" else digits(text[start:end])) for start, kind, end in spans)
+    return sorted({f"{kind}:{value.decode()}" for kind, value in values})
 
 
-def cut_words(part: bytes, left: bool = False, right: bool = False) -> bytes:
-    """A piece of text without the words that its ends cut through."""
-    if left:
-        part = part[part.find(b" ") + 1 :] if b" " in part else b""
-    if right:
-        part = part[: part.rfind(b" ")] if b" " in part else b""
-    return bytes(part)
+def words_outside(text: bytes, spans: list[tuple[int, str, int]]) -> set[bytes]:
+    """The different words of a text, those in the spans left out."""
+    rest = bytearray(text)
+    for start, _, end in spans:
+        rest[start:end] = b" " * (end - start)
+    return set(WORD.findall(bytes(rest).lower()))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -119,13 +110,13 @@ def per_text(docs: DataFrame, fields: list[tuple[str, str]], function) -> DataFr
     return keyed(docs).mapInArrow(run, ddl(out))
 
 
-def marks_of(terms: DataFrame) -> np.ndarray | None:
+def marks_of(terms: DataFrame, column: str = "term") -> np.ndarray | None:
     """A table of 2**20 flags, set where a term's checksum falls; None if there are no terms.
 
     It has this size however many terms there are. Tasks use it to pass over
     words that can't be terms; what it lets through is joined exactly.
     """
-    places = [row[0] for row in terms.select((F.crc32(F.col("term").cast("binary")) % MARKS).alias("mark")).distinct().collect()]
+    places = [row[0] for row in terms.select((F.crc32(F.col(column).cast("binary")) % MARKS).alias("mark")).distinct().collect()]
     if not places:
         return None
     marks = np.zeros(MARKS, dtype=bool)
@@ -136,22 +127,46 @@ def marks_of(terms: DataFrame) -> np.ndarray | None:
 def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float, support: int) -> DataFrame | None:
     """Words that reveal an entity, or None.
 
-    A word next to an entity in ``support`` or more different surroundings
+    A word that shares ``support`` or more different texts with an entity
     carries log(P(entity | word) / P(entity)) of the entity's -log P(entity)
     bits. Probabilities are shares of all documents.
     """
     total = found.count()
-    context = F.split("context", "\t")
-    near = found.select("doc_id", "version", F.explode("contexts").alias("context")).select(
-        "doc_id", "version", context[0].alias("entity"), context[1].alias("words")
-    )
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "version").alias("mentions"), F.count_distinct("words").alias("surroundings"))
+    near = found.select("version", F.explode("entities").alias("entity"))
+    mentioned = near.groupBy("entity").agg(F.count("*").alias("mentions"), F.count_distinct("version").alias("texts"))
+    mentioned = written(mentioned.where(F.col("texts") >= support).drop("texts"), "entities")
+    known = marks_of(mentioned, "entity")
+    if known is None:
+        return None
+    fields = [("entity", "string"), ("term", "string"), ("n", "long"), ("versions", "array<long>")]
+
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple[str, bytes], list] = {}
+
+        def summed() -> pa.RecordBatch:
+            return batch_of([(entity, word.decode(), n, sorted(versions)) for (entity, word), (n, versions) in counts.items()], fields)
+
+        for batch in batches:
+            for version, text in zip(batch.column(1).to_pylist(), batch.column(2)):
+                text = text.as_py() or b""
+                spans = personal_spans(text)
+                own = [entity for entity in entities(text, spans) if known[zlib.crc32(entity.encode()) % MARKS]]
+                words = words_outside(text, spans) if own else ()
+                for entity in own:
+                    for word in words:
+                        pair = counts.setdefault((entity, word), [0, set()])
+                        pair[0] += 1
+                        if len(pair[1]) < support:
+                            pair[1].add(version)
+                    if len(counts) > HELD:
+                        yield summed()
+                        counts.clear()
+        yield summed()
+
     pairs = (
-        near.join(entities.where(F.col("surroundings") >= support), "entity")
-        .withColumn("term", F.explode(F.array_distinct(F.split("words", " ")))).where("term <> ''")
-        .groupBy("entity", "term", "mentions")
-        .agg(F.count_distinct("words").alias("surroundings"), F.count_distinct("doc_id", "version").alias("together"))
-        .where(F.col("surroundings") >= support)
+        keyed(docs).mapInArrow(together, ddl(fields))
+        .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.size(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("texts"))
+        .where(F.col("texts") >= support).join(mentioned, "entity")
     )
     pairs = written(pairs, "entity-terms")
     marks = marks_of(pairs)
@@ -159,13 +174,20 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float, suppor
         return None
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[bytes, int] = {}
+
+        def summed() -> pa.RecordBatch:
+            return batch_of([(word.decode(), n) for word, n in counts.items()], [("term", "string"), ("n", "long")])
+
         for batch in batches:
-            counts: dict[bytes, int] = {}
             for text in batch.column(2):
                 for word in set(WORD.findall((text.as_py() or b"").lower())):
                     if marks[zlib.crc32(word) % MARKS]:
                         counts[word] = counts.get(word, 0) + 1
-            yield batch_of([(word.decode(), n) for word, n in counts.items()], [("term", "string"), ("n", "long")])
+                if len(counts) > HELD:
+                    yield summed()
+                    counts.clear()
+        yield summed()
 
     documents_with = keyed(docs).mapInArrow(candidates, "term string, n long").groupBy("term").agg(F.sum("n").alias("documents"))
     information = -F.log2(F.col("mentions") / total)
@@ -189,12 +211,12 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.95, support: int =
     def by_form(text: bytes):
         spans = personal_spans(text)
         kinds = [kind for _, kind, _ in spans]
-        yield *map(kinds.count, KINDS), in_characters(text, spans), surroundings(text, spans)
+        yield *map(kinds.count, KINDS), in_characters(text, spans), entities(text, spans)
 
     counts = [(f"n_{kind}", "long") for kind in KINDS]
-    found = written(per_text(docs, [*counts, ("base", "array<string>"), ("contexts", "array<string>")], by_form), "personal-data")
+    found = written(per_text(docs, [*counts, ("base", "array<string>"), ("entities", "array<string>")], by_form), "personal-data")
     terms = disclosing_terms(docs, found, threshold, support)
-    found = found.drop("contexts")
+    found = found.drop("entities")
     if terms is None or (marks := marks_of(terms)) is None:
         return found.withColumn("terms", F.array().cast("array<string>"))
 

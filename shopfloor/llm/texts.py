@@ -17,6 +17,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<int>": pa.list_(pa.int32()),
+    "array<long>": pa.list_(pa.int64()),
     "array<string>": pa.list_(pa.string()),
 }
 FLUSH_ROWS = 2000

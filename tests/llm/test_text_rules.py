@@ -138,6 +138,23 @@ def test_words_that_reveal_an_address_are_masked(spark):
     assert (texts[901], texts[902], texts[10]) == (None, "", rows[5][1])
 
 
+def test_names_in_a_fixed_line_or_far_from_the_address_are_masked(spark):
+    rng = random.Random(12)
+
+    def text(count: int) -> str:
+        return " ".join("".join(rng.choices("bcdfgaeiou", k=6)) for _ in range(count))
+
+    # Made-up names and addresses: in the same line of each text, at the other end of it, and in copies of one text.
+    rows = [(i, f"{text(9)}\nwrite to zorblax at zo@mail.example.com or call\n{text(9)}") for i in range(6)]
+    rows += [(10 + i, f"quimbly {text(80)} qu@mail.example.com") for i in range(6)]
+    rows += [(20 + i, "vexolin vx@mail.example.com same words") for i in range(4)]
+    rows += [(100 + i, f"{text(2)} write to or call at same words {text(2)}") for i in range(300)]
+    rows += [(900, "zorblax met quimbly and vexolin")]
+    found = by_id(sanitise.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[900]["terms"] == ["term:0:7", "term:12:19"]
+    assert not any(found[100 + i]["terms"] for i in range(300))
+
+
 def test_empty_tables(spark):
     none = documents(spark).limit(0)
     assert fertility.judge_texts(none).count() == 0
