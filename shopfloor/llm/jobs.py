@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import byte_bpe, fertility, language_codes, packing, repeated_passages, sanitise, shingle_join, token_counts, token_files, vector_search
+from shopfloor.llm import byte_bpe, fertility, language_codes, packing, repeated_passages, sanitise, shingle_join, source_mix, token_alignment, token_counts, token_files, vector_search
 from shopfloor.session import new_work_dir
 
 
@@ -76,3 +76,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return vector_search.nearest_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def tokenizer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of tokens that two tokenizers cut alike in every document, and how usual the token pairs are."""
+    return token_alignment.alignment_statistics(documents(spark, root))
+
+
+def source_mix_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2 and 3 in turn, takes of every document."""
+    return source_mix.mixed_documents(documents(spark, root)).select("doc_id", "size", "source_size", "target", "taken")
