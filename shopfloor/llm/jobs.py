@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import byte_bpe, fertility, language_codes, packing, repeated_passages, sanitise, shingle_join, source_mix, token_alignment, token_counts, token_files, vector_search
+from shopfloor.llm import byte_bpe, collocations, fertility, language_codes, packing, repeated_passages, sanitise, shingle_join, source_mix, token_alignment, token_counts, token_files, vector_search
 from shopfloor.session import new_work_dir
 
 
@@ -86,3 +86,8 @@ def tokenizer_agreement(spark: SparkSession, root: str) -> DataFrame:
 def source_mix_copies(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2 and 3 in turn, takes of every document."""
     return source_mix.mixed_documents(documents(spark, root)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most often rather than apart."""
+    return collocations.collocations(documents(spark, root))
