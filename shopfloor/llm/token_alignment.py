@@ -121,7 +121,8 @@ class TokenPair:
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         a_starts, b_starts = a_ends - self.a_sizes[a_ids], b_ends - self.b_sizes[b_ids]
         starts, ends = np.concatenate([a_starts, b_starts]), np.concatenate([a_ends, b_ends])
-        order = np.lexsort((ends, starts))
+        # Both sides are in order already, so one key sorts them in a single merge.
+        order = np.lexsort((starts,))
         reach = np.maximum.accumulate(ends[order])
         new = np.ones(len(order), dtype=np.int64)
         new[1:] = starts[order][1:] >= reach[:-1]
