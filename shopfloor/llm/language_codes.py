@@ -89,7 +89,8 @@ def learn(docs: DataFrame, lang: str = "lang") -> LanguageCodes:
     Tasks add up their n-gram counts by language, so a few thousand numbers per
     language and task are shuffled and one row per language reaches the driver.
     A bit's classifier weighs an n-gram by its log odds between the languages
-    with and without the bit, each language counting the same.
+    with and without the bit, each language counting the same. Without a single
+    such row the model has no languages.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,13 @@ def predict_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
 
 
 def recognised(docs: DataFrame, model: LanguageCodes) -> DataFrame:
-    """The rows of ``docs`` whose text has one clear language, with all their columns."""
+    """The rows of ``docs`` whose text has one clear language, with all their columns.
+
+    A model that learned nothing, because no row had both a text and a language,
+    can't tell languages apart: it keeps all rows.
+    """
+    if not model.languages:
+        return docs
     place = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

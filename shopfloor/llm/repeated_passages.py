@@ -30,6 +30,8 @@ from shopfloor.llm.texts import by_size
 
 GROUP_WORDS = 8
 RUN_BYTES = 6
+# Bytes of text whose windows a task holds at once; each needs about 25 times as much.
+SLICE_BYTES = 2_000_000
 INTERVALS = "doc_id long, version int, start long, stop long"
 
 
@@ -46,7 +48,7 @@ def window_runs(texts: DataFrame, window: int) -> DataFrame:
     groups = max(1, min(GROUP_WORDS, window))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(by_size, batches)):
+        for batch in chain.from_iterable(by_size(b, SLICE_BYTES) for b in batches):
             batch = batch.filter(batch.column(0).is_valid())
             batch = batch.take(np.argsort(batch.column(0).to_numpy(), kind="stable"))
             words, counts = word_hashes(batch.column(2).to_pylist())
@@ -160,7 +162,7 @@ def without_repeats(docs: DataFrame, window: int = 50, keep_layout: bool = False
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(by_size(b, SLICE_BYTES) for b in batches):
             words_all, removed_all, kept_all = [], [], []
             for text, intervals in zip(batch.column(1), batch.column(2)):
                 words = (text.as_py() or b"").split()

@@ -38,6 +38,8 @@ PARTS = 16
 # Bytes of a block's key. Keys that fall together by chance only lead to a product too many.
 KEY_BYTES = 5
 LONGS = pa.list_(pa.int64())
+# Bytes of text whose n-grams a task holds at once; each needs about 25 times as much.
+SLICE_BYTES = 2_000_000
 
 
 def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
@@ -69,7 +71,7 @@ def signed_sets(texts: DataFrame, size: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.uint8)
-        for batch in chain.from_iterable(map(by_size, batches)):
+        for batch in chain.from_iterable(by_size(b, SLICE_BYTES) for b in batches):
             sets = shingle_sets(batch.column(1).to_pylist(), size)
             if not sets:
                 continue
@@ -167,7 +169,7 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, common: np.ndarra
     fields = {"task": pa.int32(), "a": LONGS, "b": LONGS, "smallest": LONGS, "counts": LONGS, "keys": pa.binary()}
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(by_size, batches)):
+        for batch in chain.from_iterable(by_size(b, SLICE_BYTES) for b in batches):
             batch = batch.filter(batch.column(0).is_valid())
             batch = batch.take(np.argsort(batch.column(0).to_numpy(), kind="stable"))
             ids = batch.column(0).to_numpy()
@@ -325,7 +327,7 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(by_size, batches)):
+        for batch in chain.from_iterable(by_size(b, SLICE_BYTES) for b in batches):
             shingles = [s.astype("<u8").tobytes() for s in shingle_sets(batch["text"].to_pylist(), size)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(shingles, pa.binary())], names=["doc_id", "group", "blocks", "block", "shingles"])
 
