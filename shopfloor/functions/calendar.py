@@ -41,8 +41,11 @@ def year_range(column: str | Column, start_year: int, end_year: int) -> Column:
     return date_range(column, dt.date(start_year, 1, 1), dt.date(end_year + 1, 1, 1))
 
 
+def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
+    """First day of a calendar month and of the month after it."""
+    return dt.date(year, month, 1), dt.date(year + (month == 12), month % 12 + 1, 1)
+
+
 def month_range(column: str | Column, year: int, month: int) -> Column:
     """Dates of one calendar month."""
-    start = dt.date(year, month, 1)
-    end = dt.date(year + (month == 12), month % 12 + 1, 1)
-    return date_range(column, start, end)
+    return date_range(column, *month_bounds(year, month))

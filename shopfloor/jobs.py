@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.plans import estimates, lookups, maintenance, materialize, models, quality, reports, revenue
+from shopfloor.plans import estimates, lookups, maintenance, materialize, models, nightly, quality, reports, revenue
 from shopfloor.session import new_work_dir
 from shopfloor.sources import ingest
 from shopfloor.sources import tables as retail_tables
@@ -285,6 +285,11 @@ def ingest_sales(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_sales_table(spark, result.accepted_path)
 
 
+def nightly_report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    site = new_work_dir(spark, "site")
+    return nightly.refresh_reports(tables(spark, root), table_path(root, "sale"), site, "2022-12-31")
+
+
 # Approximate answers and models
 
 def approx_distinct_products_per_store(spark: SparkSession, root: str) -> DataFrame:

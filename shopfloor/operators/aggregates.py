@@ -36,7 +36,7 @@ def pivot_complete(
     return grouped.where(complete).drop(*[f"_n{i}" for i in range(1, len(values) + 1)])
 
 
-def rank_leaders(df: DataFrame, partition: str, measure: str) -> DataFrame:
+def rank_leaders(df: DataFrame, partition: str | list[str], measure: str) -> DataFrame:
     """Rows whose measure is the largest of their partition, ties kept.
 
     Nulls rank last, so a group whose values are all null keeps every row.
@@ -50,12 +50,12 @@ def rank_leaders(df: DataFrame, partition: str, measure: str) -> DataFrame:
 def top_and_bottom(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     """Distinct union of the k largest and the k smallest rows by ``measure``.
 
-    Ties at each cut are broken by ``key`` ascending; nulls are neither the
-    largest nor the smallest. Each end is a bounded top-k (k rows per task),
+    Ties at each cut are broken by ``key`` ascending; a null is smaller than
+    any number. Each end is a bounded top-k (k rows per task),
     so nothing unbounded reaches one task or the driver.
     """
     top = df.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc()).limit(k)
-    bottom = df.orderBy(F.col(measure).asc_nulls_last(), F.col(key).asc()).limit(k)
+    bottom = df.orderBy(F.col(measure).asc_nulls_first(), F.col(key).asc()).limit(k)
     return top.unionByName(bottom).distinct()
 
 

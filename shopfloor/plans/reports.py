@@ -13,10 +13,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.calendar import month_index, month_label_of_index, month_range, year_range
+from shopfloor.functions.calendar import month_bounds, month_index, month_label_of_index
 from shopfloor.functions.pricing import cents_to_revenue, population_band, sum_revenue
 from shopfloor.operators.aggregates import pivot_complete, rank_leaders, top_and_bottom
-from shopfloor.operators.joins import campaign_days, pids_in_category
+from shopfloor.operators.joins import campaign_days, membership, pids_in_category
 from shopfloor.operators.pricing import (
     discounted_sales,
     price_sales_coalesce,
@@ -26,6 +26,17 @@ from shopfloor.sources.tables import RetailTables
 
 # Childcare tiers (minutes) shown as the four columns of the childcare report.
 CHILDCARE_TIERS = (0, 30, 45, 60)
+ACTUAL_VS_PREDICTED = (
+    "pid",
+    "product_name",
+    "retail_price",
+    "total_sale_number",
+    "discount_sale_number",
+    "retail_sale_number",
+    "actual_revenue",
+    "predicted_revenue",
+    "difference",
+)
 
 
 def summary_counts(t: RetailTables) -> DataFrame:
@@ -92,10 +103,33 @@ def actual_vs_predicted_revenue(
     factor. ``difference`` is shown only when its magnitude exceeds the
     threshold; the row stays either way and rows sort by the unmasked gap.
     """
-    factor = Decimal(str(demand_factor))
     known = t.category.select("category_name")
     members = pids_in_category(t.assign_to.join(known, "category_name", "left_semi"), category)
-    sales = t.sale.join(members, "pid", "left_semi")
+    report = _actual_and_predicted(t, members, demand_factor)
+    return _show_large_gaps(report, threshold).orderBy(F.col("_gap").desc_nulls_last(), F.col("pid")).drop("_gap")
+
+
+def actual_vs_predicted_of_all_categories(
+    t: RetailTables, demand_factor: Decimal | str = Decimal("0.75"), threshold: int = 5000
+) -> DataFrame:
+    """The rows of ``actual_vs_predicted_revenue`` for every category, with its name.
+
+    A product is priced once, whatever the number of its categories.
+    """
+    members = membership(t)
+    report = _actual_and_predicted(t, members.select("pid"), demand_factor)
+    return _show_large_gaps(report, threshold).drop("_gap").join(members, "pid").select("category_name", *ACTUAL_VS_PREDICTED)
+
+
+def _show_large_gaps(report: DataFrame, threshold: int) -> DataFrame:
+    gap = (F.col("actual_revenue") - F.col("predicted_revenue")).cast("decimal(38,4)")
+    return report.withColumn("_gap", gap).withColumn("difference", F.when(F.abs(F.col("_gap")) > F.lit(threshold), F.col("_gap")))
+
+
+def _actual_and_predicted(t: RetailTables, pids: DataFrame, demand_factor: Decimal | str) -> DataFrame:
+    """Units, actual and predicted revenue of the sold products among ``pids``."""
+    factor = Decimal(str(demand_factor))
+    sales = t.sale.join(pids, "pid", "left_semi")
     priced = price_sales_positive(sales, t.product, t.have_discount, t.sale_date)
     per_product = priced.groupBy("pid").agg(
         F.sum("quantity").alias("total_sale_number"),
@@ -107,7 +141,7 @@ def actual_vs_predicted_revenue(
     predicted = (
         (F.lit(factor) * F.col("discount_sale_number") + retail_units) * F.col("retail_price")
     ).cast("decimal(38,4)")
-    report = per_product.join(t.product.select("pid", "product_name", "retail_price"), "pid").select(
+    return per_product.join(t.product.select("pid", "product_name", "retail_price"), "pid").select(
         "pid",
         "product_name",
         "retail_price",
@@ -117,13 +151,6 @@ def actual_vs_predicted_revenue(
         actual.alias("actual_revenue"),
         predicted.alias("predicted_revenue"),
     )
-    gap = (F.col("actual_revenue") - F.col("predicted_revenue")).cast("decimal(38,4)")
-    return (
-        report.withColumn("_gap", gap)
-        .withColumn("difference", F.when(F.abs(F.col("_gap")) > F.lit(threshold), F.col("_gap")))
-        .orderBy(F.col("_gap").desc_nulls_last(), F.col("pid"))
-        .drop("_gap")
-    )
 
 
 def yearly_store_revenue(t: RetailTables, stores: DataFrame | None = None) -> DataFrame:
@@ -181,13 +208,24 @@ def top_state_per_category(t: RetailTables, year: int, month: int) -> DataFrame:
     schema = "category_name string, state string, number_of_unit bigint"
     if not 1 <= month <= 12:
         return t.spark.createDataFrame([], schema)
-    sales = t.sale.where(month_range("time_stamp", year, month))
+    units = _units_by_state(t, t.sales_between(*month_bounds(year, month)))
+    return rank_leaders(units, "category_name", "number_of_unit").orderBy("category_name", "state")
+
+
+def top_states_of_all_months(t: RetailTables) -> DataFrame:
+    """The rows of ``top_state_per_category`` for every month with sales, with the month's label."""
+    units = _units_by_state(t, t.sale.withColumn("_month", month_index(F.col("time_stamp"))), "_month")
+    leaders = rank_leaders(units, ["_month", "category_name"], "number_of_unit")
+    return leaders.select(month_label_of_index(F.col("_month")).alias("month"), "category_name", "state", "number_of_unit")
+
+
+def _units_by_state(t: RetailTables, sales: DataFrame, *periods: str) -> DataFrame:
+    """Units of each category sold by the stores of each state."""
     located = sales.join(t.store.select("store_number", "state"), "store_number")
     # Summed per product first, so a product with many sales meets its categories as a few rows.
-    per_product = located.groupBy("pid", "state").agg(F.sum("quantity").alias("quantity"))
+    per_product = located.groupBy(*periods, "pid", "state").agg(F.sum("quantity").alias("quantity"))
     categorised = per_product.join(t.assign_to.select("pid", "category_name"), "pid")
-    units = categorised.groupBy("category_name", "state").agg(F.sum("quantity").alias("number_of_unit"))
-    return rank_leaders(units, "category_name", "number_of_unit").orderBy("category_name", "state")
+    return categorised.groupBy(*periods, "category_name", "state").agg(F.sum("quantity").alias("number_of_unit"))
 
 
 def city_size_sales(t: RetailTables, sales: DataFrame | None = None) -> DataFrame:
@@ -206,11 +244,17 @@ def city_size_sales(t: RetailTables, sales: DataFrame | None = None) -> DataFram
     return priced.withColumn("band", population_band(F.col("population")))
 
 
-def revenue_by_city_size(t: RetailTables, start_year: int, end_year: int) -> DataFrame:
-    """Yearly revenue across four city population bands, for years where every band sold."""
-    if start_year > end_year:
-        raise ValueError("start_year must not be after end_year")
-    banded = city_size_sales(t, t.sale.where(year_range("time_stamp", start_year, end_year)))
+def revenue_by_city_size(t: RetailTables, start_year: int | None = None, end_year: int | None = None) -> DataFrame:
+    """Yearly revenue across four city population bands, for years where every band sold.
+
+    Without years, all sales count.
+    """
+    sales = t.sale
+    if start_year is not None and end_year is not None:
+        if start_year > end_year:
+            raise ValueError("start_year must not be after end_year")
+        sales = t.sales_between(dt.date(start_year, 1, 1), dt.date(end_year + 1, 1, 1))
+    banded = city_size_sales(t, sales)
     return _revenue_crosstab(banded, F.year("time_stamp").alias("year"), "band", (1, 2, 3, 4)).orderBy("year")
 
 
@@ -240,7 +284,7 @@ def revenue_by_childcare(t: RetailTables, months: int = 12, tiers=CHILDCARE_TIER
     first_index = anchor.year * 12 + anchor.month - 1 - (months - 1)
     window_start = dt.date(first_index // 12, first_index % 12 + 1, 1)
     stores = t.store.where(F.col("time_limit").isin(*tiers)).select("store_number", "time_limit")
-    sales = t.sale.where(F.col("time_stamp") >= F.lit(window_start)).join(stores, "store_number")
+    sales = t.sales_between(window_start).join(stores, "store_number")
     priced = price_sales_coalesce(sales, t.product, t.have_discount)
     table = _revenue_crosstab(priced, month_index(F.col("time_stamp")).alias("_month"), "time_limit", tiers)
     labelled = table.select(month_label_of_index(F.col("_month")).alias("month"), *table.columns[1:])
@@ -273,7 +317,7 @@ def campaign_units_per_product(t: RetailTables) -> DataFrame:
     flagged = sales.join(t.broadcast_if_small(days, "have_camp"), "time_stamp", "left")
     per_product = flagged.groupBy("pid").agg(
         F.sum("quantity").alias("_total"),
-        F.sum(F.when(F.col("_campaign"), F.col("quantity")).otherwise(0)).alias("sold_during_campaign"),
+        F.coalesce(F.sum(F.when(F.col("_campaign"), F.col("quantity"))), F.lit(0)).alias("sold_during_campaign"),
     )
     outside = F.col("_total") - F.col("sold_during_campaign")
     return per_product.select(
@@ -285,7 +329,11 @@ def campaign_units_per_product(t: RetailTables) -> DataFrame:
 
 
 def campaign_impact(t: RetailTables, k: int = 10) -> DataFrame:
-    """Products with the largest and smallest campaign-day lead in discounted units."""
+    """Products with the largest and smallest campaign-day lead in discounted units.
+
+    A product whose discounted sales all lack a quantity has no difference, which
+    counts as smaller than any number.
+    """
     per_product = campaign_units_per_product(t)
     chosen = top_and_bottom(per_product, "difference", "product_id", k)
     names = t.product.select(F.col("pid").alias("product_id"), "product_name")

@@ -7,12 +7,14 @@ the job naming the table and column instead of silently reading nulls.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions.calendar import date_range
 from shopfloor.schemas import ALL_TABLES, RETAIL_TABLES
 from shopfloor.sources.sinks import latest_snapshot
 
@@ -82,6 +84,16 @@ def read_table(spark: SparkSession, path: str, name: str, schema: T.StructType |
     return _SCANS[version]
 
 
+# Sales tables that the loaders write are in folders by year and month of the sale.
+SALE_BY_MONTH = T.StructType([*RETAIL_TABLES["sale"].fields, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+
+
+def has_month_folders(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` is stored in folders by year and month."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "year=*/month=*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
+
+
 # Tables that the maintenance jobs change; they write snapshots to <root>/<name>.
 MAINTAINED_TABLES = frozenset({"holiday", "city"})
 
@@ -127,7 +139,8 @@ class RetailTables:
     and the planner never mistakes the compressed fact table for the small
     side; a larger lookup table is left to a shuffle join. Any table can be
     replaced by a DataFrame of the same schema (for example an updated city
-    table); replaced tables carry no hint.
+    table); replaced tables carry no hint. ``paths`` names tables that are
+    stored elsewhere than under ``root``.
     """
 
     def __init__(
@@ -135,19 +148,25 @@ class RetailTables:
         spark: SparkSession,
         root: str | None = None,
         broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+        paths: dict[str, str] | None = None,
         **frames: DataFrame,
     ):
         self.spark = spark
         self.root = root
         self.broadcast_max_rows = broadcast_max_rows
+        self.paths = dict(paths or {})
         self._frames = dict(frames)
         self._given = frozenset(frames)
 
+    def path(self, name: str) -> str:
+        """Where a table of this bundle is stored."""
+        return self.paths.get(name) or current_path(self.spark, self.root, name)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(f"no table {name} in this bundle")
-            df = table_scan(self.spark, self.root, name)
+            df = read_table(self.spark, self.path(name), name)
             if name in LOOKUP_TABLES and self.is_small(name):
                 df = F.broadcast(df)
             self._frames[name] = df
@@ -157,7 +176,7 @@ class RetailTables:
         """True when the named table is stored under ``root`` within both broadcast bounds."""
         if self.root is None or name in self._given:
             return False
-        return is_broadcastable(self.spark, current_path(self.spark, self.root, name), self.broadcast_max_rows)
+        return is_broadcastable(self.spark, self.path(name), self.broadcast_max_rows)
 
     def broadcast_if_small(self, df: DataFrame, *bounded_by: str) -> DataFrame:
         """Hint ``df`` for broadcast when every table bounding its size is small.
@@ -172,7 +191,22 @@ class RetailTables:
     def replace(self, **frames: DataFrame) -> "RetailTables":
         """A bundle that reads the same tables except for the ones given."""
         given = {name: self._frames[name] for name in self._given}
-        return RetailTables(self.spark, self.root, self.broadcast_max_rows, **{**given, **frames})
+        return RetailTables(self.spark, self.root, self.broadcast_max_rows, self.paths, **{**given, **frames})
+
+    def sales_between(self, start: dt.date, end_exclusive: dt.date | None = None) -> DataFrame:
+        """The sales from ``start`` on and before ``end_exclusive``, if given.
+
+        Of a table in folders by month only the folders of these months are opened.
+        """
+        end = end_exclusive or dt.date.max
+        if "sale" in self._given or self.root is None or not has_month_folders(self.spark, self.path("sale")):
+            return self.sale.where(date_range("time_stamp", start, end))
+        # Checks the schema of the files.
+        columns = self.sale.columns
+        by_month = self.spark.read.schema(SALE_BY_MONTH).parquet(self.path("sale"))
+        month = F.col("year") * 12 + F.col("month")
+        inside = month.between(start.year * 12 + start.month, end.year * 12 + end.month)
+        return by_month.where(inside & date_range("time_stamp", start, end)).select(*columns)
 
     @cached_property
     def sale(self) -> DataFrame:

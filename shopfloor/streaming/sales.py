@@ -115,7 +115,7 @@ def campaign_units_updates(t: RetailTables, sales: DataFrame) -> DataFrame:
     flagged = discounted.join(t.broadcast_if_small(days, "have_camp"), "time_stamp", "left")
     per_product = flagged.groupBy(F.col("pid").alias("product_id")).agg(
         F.sum("quantity").alias("_total"),
-        F.sum(F.when(F.col("_campaign"), F.col("quantity")).otherwise(0)).alias("_during"),
+        F.coalesce(F.sum(F.when(F.col("_campaign"), F.col("quantity"))), F.lit(0)).alias("_during"),
     )
     outside = F.col("_total") - F.col("_during")
     return per_product.select(
