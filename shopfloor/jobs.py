@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.plans import estimates, lookups, maintenance, materialize, models, nightly, quality, reports, revenue
+from shopfloor.plans import assortment, campaigns, drivers, estimates, lookups, maintenance, materialize, models, nightly, quality, repair, reports, revenue
 from shopfloor.session import new_work_dir
 from shopfloor.sources import ingest
 from shopfloor.sources import tables as retail_tables
@@ -290,8 +290,25 @@ def nightly_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return nightly.refresh_reports(tables(spark, root), table_path(root, "sale"), site, "2022-12-31")
 
 
+def repair_reference_names(spark: SparkSession, root: str) -> DataFrame:
+    result = repair.repair_reference_names(tables(spark, root), new_work_dir(spark, "repair"))
+    return spark.read.parquet(result.references_path)
+
+
+def campaign_run_lift(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_run_lift(tables(spark, root))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.revenue_change_drivers(tables(spark, root))
+
+
 # Approximate answers and models
 
+
+def store_assortment_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return assortment.store_assortment_suggestions(tables(spark, root))
+
 def approx_distinct_products_per_store(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_distinct_products_per_store(tables(spark, root))
 
