@@ -23,7 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
@@ -298,6 +298,35 @@ def product_links(cells: DataFrame, percent: int, tasks: int) -> DataFrame:
     return cells.repartition(tasks, "cell").mapInArrow(multiply, "a long, b long")
 
 
+def rarest_shared(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b): documents tied to the smallest one with which they share one of their rarest n-grams.
+
+    ``rows`` has doc_id and shingles of documents in groups that are too large for
+    one product. Shared blocks connect documents through chains of others that hold the
+    same passages. Here the n-grams are counted exactly and put in one order for all, the
+    rarest first. Two sets that reach the threshold overlap in ``percent``
+    hundredths of the larger one at least, so they have an n-gram in common
+    among those that are left when all but one of so many are taken off the end.
+    Whatever is a passage of many documents comes late in that order.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, shingles in zip(batch["doc_id"], batch["shingles"]):
+                values = np.frombuffer(shingles.as_py(), dtype="<i8")
+                first = len(values) + percent * len(values) // -100 + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(values), doc.as_py())), pa.array(values), pa.array(np.full(len(values), first))], names=["doc_id", "shingle", "first"]
+                )
+
+    entries = rows.select("doc_id", "shingles").mapInArrow(spread, "doc_id long, shingle long, first long")
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("smallest"))
+    rarest = Window.partitionBy("doc_id").orderBy("n", "shingle")
+    kept = entries.join(counts, "shingle").withColumn("place", F.row_number().over(rarest)).where("place <= first and n > 1")
+    # Every holder is tied to the smallest one of all, also where that one has the n-gram further back.
+    return kept.select(F.col("doc_id").alias("a"), F.col("smallest").alias("b")).distinct()
+
+
 def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_shingles: int = 1 << 17, task_bytes: int = 16_000_000) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id that links reach from the document.
 
@@ -306,8 +335,9 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
     or text links with nothing; a row without doc_id gets no component. Rows
     that share a doc_id are taken as one document of several texts.
 
-    Equal sets are multiplied once. A large group is dealt over blocks of about
-    ``block_shingles`` matrix entries: first one block meets all others, then
+    Equal sets are multiplied once. A group of more than ``block_shingles`` matrix
+    entries is first cut into those that share one of their rarest n-grams. One that is
+    still as large is dealt over blocks of about that many entries: first one block meets all others, then
     what did not join the group's largest component meets every block.
     """
     texts = texts_of(docs)
@@ -336,6 +366,15 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, block_
         .mapInArrow(sets, "doc_id long, group long, blocks long, block long, shingles binary"),
         "shingle-sets",
     )
+    large = rows.where("blocks > 1")
+    if not large.isEmpty():
+        finer = connected_components(rarest_shared(large, percent))
+        named = large.select("doc_id", "shingles").join(finer.withColumnRenamed("node", "doc_id"), "doc_id")
+        sizes = named.groupBy("component").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * block_shingles)).alias("blocks"))
+        block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
+        again = named.join(sizes, "component").select("doc_id", F.col("component").alias("group"), "blocks", block, "shingles")
+        rows = written(rows.where("blocks = 1").union(again), "shingle-sets")
+
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cell = F.xxhash64("group", "block").alias("cell")
     right = rows.where("block > 0").select(cell, F.lit(False).alias("left"), "doc_id", "shingles")
