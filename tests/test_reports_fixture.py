@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pytest
 
+from shopfloor import schemas
 from shopfloor.plans import lookups, maintenance, reports
-from tests.fixture import NAME_50, d, fixture_tables
+from tests.fixture import NAME_50, d, fixture_tables, m
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +131,19 @@ def test_campaign_impact(t):
     ]
 
 
+def test_campaign_impact_ranks_a_missing_difference_lowest(spark):
+    day, quiet = d("2021-02-02"), d("2021-02-10")
+    # Product 1 has no quantity at all, product 2 none on the campaign day, product 3 both.
+    sale = [(1, 1, day, None), (1, 2, day, None), (1, 2, quiet, 4), (1, 3, day, 5), (1, 3, quiet, 1)]
+    t = fixture_tables(spark).replace(
+        sale=spark.createDataFrame(sale, schemas.SALE),
+        have_discount=spark.createDataFrame([(p, x, m("1.00")) for p in (1, 2, 3) for x in (day, quiet)], schemas.HAVE_DISCOUNT),
+        have_camp=spark.createDataFrame([("Any", day)], schemas.HAVE_CAMP),
+    )
+    assert [(r[0], *r[2:]) for r in rows(reports.campaign_impact(t))] == [(3, 5, 1, 4), (2, 0, 4, -4), (1, 0, None, None)]
+    assert [r[0] for r in rows(reports.campaign_impact(t, k=1))] == [3, 1]
+
+
 def test_campaign_impact_ignores_repeated_campaign_dates(spark):
     from tests.fixture import HAVE_CAMP
 
