@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by balanced posting lists.
 
 Centroids of a balanced clustering stand for lists of vectors. Vectors between
-clusters go to several lists, found by a small graph over the centroids that
-every task holds in memory. How many lists a query has to read differs by table
-and grows with it, so it is measured: some queries are compared with all vectors,
+clusters go to several lists. Vectors and queries find their lists by walking a
+small graph over the centroids that every task holds in memory. A query leaves
+out lists whose centroid is much further away than its nearest. How much further
+differs by table, so it is measured: some queries are compared with all vectors,
 and the lists that hold what they should find tell how far to read. Each list
 then meets its queries in one place.
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from shopfloor.llm.work_tables import written
 
 VECTORS = "key long, vector binary, ids array<long>"
+# Distances below this one count as it when they are compared by ratio.
+CLOSEST = 1e-6
 
 
 def balanced_clusters(points: np.ndarray, size: int) -> np.ndarray:
@@ -70,7 +73,11 @@ class CentroidGraph:
         ]
         # A few fixed random links keep far parts of the graph within reach.
         far = np.random.default_rng(5).integers(len(centroids), size=(len(centroids), 8))
-        return cls(centroids, np.concatenate([np.concatenate(near), far], axis=1), length)
+        links = np.sort(np.concatenate([np.concatenate(near), far], axis=1), axis=1)
+        # A repeated link points back to its own centroid, which the walk has always seen.
+        own = np.broadcast_to(np.arange(len(centroids))[:, None], links[:, 1:].shape)
+        links[:, 1:] = np.where(links[:, 1:] == links[:, :-1], own, links[:, 1:])
+        return cls(centroids, links, length)
 
     def lifted(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
         """Vectors with the further dimension: what is missing to full length if stored, 0 for a query."""
@@ -81,35 +88,39 @@ class CentroidGraph:
         return np.concatenate([vectors, rest[:, None]], axis=1).astype(np.float32)
 
     def nearest(self, points: np.ndarray, lists: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids of each point and their distances, found by walking the graph."""
+        """The nearest centroids of each point and their distances, found by walking the graph.
+
+        Each step opens a point's nearest centroid not opened yet and meets that
+        one's neighbours; the walk ends when all it keeps are open.
+        """
         width = min(len(self.centroids), max(2 * lists, 32))
-        entry = np.linspace(0, len(self.centroids) - 1, width).astype(np.int64)
-        found = np.tile(entry, (len(points), 1))
-        far = np.stack([((points - self.centroids[e]) ** 2).sum(axis=1) for e in entry], axis=1)
-        seen = np.zeros(found.shape, dtype=bool)
         rows = np.arange(len(points))
-        for _ in range(4 * width):
-            open_distance = np.where(seen, np.inf, far)
-            step = open_distance.argmin(axis=1)
-            active = np.isfinite(open_distance[rows, step])
+        found = np.tile(np.linspace(0, len(self.centroids) - 1, width).astype(np.int64), (len(points), 1))
+        far = np.maximum(distances(points, self.centroids[found[0]]), 0)
+        opened = np.zeros(found.shape, dtype=bool)
+        met = np.zeros((len(points), len(self.centroids)), dtype=bool)
+        met[:, found[0]] = True
+        while True:
+            waiting = np.where(opened, np.inf, far)
+            step = waiting.argmin(axis=1)
+            active = np.isfinite(waiting[rows, step])
             if not active.any():
                 break
-            seen[rows, step] = True
+            opened[rows, step] = True
             new = self.neighbours[found[rows, step]]
-            gap = ((points[:, None, :] - self.centroids[new]) ** 2).sum(axis=2)
-            known = (new[:, :, None] == found[:, None, :]).any(axis=2)
-            repeat = np.zeros_like(known)
-            order = np.argsort(new, axis=1, kind="stable")
-            same = np.diff(np.take_along_axis(new, order, axis=1), axis=1) == 0
-            np.put_along_axis(repeat, order[:, 1:], same, axis=1)
-            gap[known | repeat | ~active[:, None]] = np.inf
+            row, link = np.nonzero(~met[rows[:, None], new] & active[:, None])
+            if not len(row):
+                continue
+            met[row, new[row, link]] = True
+            gap = np.full(new.shape, np.inf, dtype=far.dtype)
+            gap[row, link] = ((points[row] - self.centroids[new[row, link]]) ** 2).sum(axis=1)
             far = np.concatenate([far, gap], axis=1)
-            best = np.argsort(far, axis=1, kind="stable")[:, :width]
-            found = np.take_along_axis(np.concatenate([found, new], axis=1), best, axis=1)
-            seen = np.take_along_axis(np.concatenate([seen, np.zeros_like(known)], axis=1), best, axis=1)
-            far = np.take_along_axis(far, best, axis=1)
-            seen |= ~np.isfinite(far)
-        return found[:, :lists], np.sqrt(far[:, :lists])
+            kept = np.argpartition(far, width - 1, axis=1)[:, :width]
+            found = np.take_along_axis(np.concatenate([found, new], axis=1), kept, axis=1)
+            opened = np.take_along_axis(np.concatenate([opened, np.zeros_like(new, dtype=bool)], axis=1), kept, axis=1)
+            far = np.take_along_axis(far, kept, axis=1)
+        order = np.argsort(far, axis=1, kind="stable")[:, :lists]
+        return np.take_along_axis(found, order, axis=1), np.sqrt(np.take_along_axis(far, order, axis=1))
 
     def ranked(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All centroids by their distance from each point, and these distances."""
@@ -164,16 +175,42 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<f4").reshape(len(column), -1)
 
 
-def lists_needed(queries: DataFrame, postings: DataFrame, graph: CentroidGraph, k: int, replicas: int, recall: float, sample: int) -> int:
-    """How many of its nearest lists a query must read to find a share ``recall`` of its ``k`` nearest vectors.
+@dataclass
+class Reach:
+    """Which lists a query reads: its ``most`` nearest, without those over ``ratio`` times as far as the first."""
+
+    most: int
+    ratio: float
+
+    @classmethod
+    def cheapest(cls, places: np.ndarray, questions: np.ndarray, ratios: np.ndarray, recall: float) -> Reach:
+        """The reach that reads the fewest lists and still finds a share ``recall`` of what is to be found.
+
+        Item i is in the list at ``places[i]`` of question ``questions[i]``;
+        ``ratios`` holds for each question how far all lists are, in order,
+        against the first.
+        """
+        needed = math.ceil(recall * len(places)) - 1
+        item = ratios[questions, places]
+        found = []
+        for most in range(int(np.sort(places)[needed]) + 1, int(places.max()) + 2):
+            ratio = np.sort(np.where(places < most, item, np.inf))[needed]
+            found.append((int((ratios[:, :most] <= ratio).sum()), most, float(ratio)))
+        _, most, ratio = min(found)
+        return cls(most, ratio)
+
+
+def measured_reach(queries: DataFrame, postings: DataFrame, graph: CentroidGraph, k: int, replicas: int, recall: float, sample: int) -> Reach:
+    """How far queries must read to find a share ``recall`` of their ``k`` nearest vectors.
 
     Measured on ``sample`` queries, each compared with every listed vector.
     """
     drawn = queries.select("key", "vector").orderBy("key").limit(sample).toArrow()
     if not drawn.num_rows:
-        return 0
+        return Reach(1, 1.0)
     own, points = drawn["key"].to_numpy(), as_matrix(drawn["vector"])
-    place_of = np.argsort(graph.ranked(graph.lifted(points, stored=False))[0], axis=1)
+    order, far = graph.ranked(graph.lifted(points, stored=False))
+    place_of = np.argsort(order, axis=1)
     questions = np.arange(len(points))[:, None]
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +237,10 @@ def lists_needed(queries: DataFrame, postings: DataFrame, graph: CentroidGraph,
     found = postings.mapInArrow(nearest, "question long, key long, score double, place long")
     vectors = found.groupBy("question", "key").agg(F.max("score").alias("score"), F.min("place").alias("place"))
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "key", "place"))), 1, k)
-    places = sorted(place for row in vectors.groupBy("question").agg(best.alias("near")).select("near.place").collect() for place in row[0])
-    return places[math.ceil(recall * len(places)) - 1] + 1 if places else 0
+    near = vectors.groupBy("question").agg(best.alias("near")).select("question", F.explode("near.place").alias("place")).toArrow()
+    if not near.num_rows:
+        return Reach(1, 1.0)
+    return Reach.cheapest(near["place"].to_numpy(), near["question"].to_numpy(), far / np.maximum(far[:, :1], CLOSEST), recall)
 
 
 def nearest_vectors(
@@ -212,8 +251,6 @@ def nearest_vectors(
     sample: int = 50_000,
     replicas: int = 4,
     closure: float = 0.1,
-    lists: int = 64,
-    ratio: float = 0.3,
     recall: float = 0.98,
     trials: int = 256,
     block: int = 4096,
@@ -230,10 +267,10 @@ def nearest_vectors(
     Clusters are fitted on at most ``sample`` vectors, whose number bounds what
     each task holds in memory, and every vector is then listed. A vector is
     listed up to ``replicas`` times, where a centroid is at most ``closure``
-    further away than its nearest. A query reads as many lists as ``trials``
-    queries need to find a share ``recall`` of their nearest vectors, and in any
-    case those of its ``lists`` nearest that are at most ``ratio`` further away
-    than the first.
+    further away than its nearest. A query reads the lists of its nearest
+    centroids, up to a number and a ratio to the distance of the first that let
+    ``trials`` queries find a share ``recall`` of their nearest vectors with the
+    fewest lists.
     """
     empty = "query_id long, rank int, vec_id long, score double"
     spark = embeddings.sparkSession
@@ -264,17 +301,16 @@ def nearest_vectors(
     size = max(8, math.ceil(list_size * len(points) / count))
     graph = CentroidGraph.build(balanced_clusters(blank.lifted(points, stored=True), size), length)
 
-    def listed(stored: bool, most: int, further: float, always: int = 0):
-        step = max(1, min(1000, 64_000 // max(most, always)))
+    def listed(stored: bool, most: int, ratio: float):
+        step = max(1, min(1000, 64_000 // most))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for at in range(0, whole.num_rows, step):
                     batch = whole.slice(at, step)
                     points = graph.lifted(as_matrix(batch["vector"]), stored)
-                    found, far = graph.nearest(points, most) if stored else graph.ranked(points)
-                    order = np.arange(found.shape[1])
-                    row, place = np.nonzero((order < always) | (order < most) & (far <= (1 + further) * far[:, :1] + 1e-6))
+                    found, far = graph.nearest(points, most)
+                    row, place = np.nonzero(far <= ratio * np.maximum(far[:, :1], CLOSEST) + CLOSEST)
                     taken = batch.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([pa.array(found[row, place].astype(np.int64)), *taken.columns], names=["list", "key", "vector", "ids"])
 
@@ -282,13 +318,13 @@ def nearest_vectors(
 
     asked = valid.where(F.col("vec_id") % every == 0).select("vec_id", F.xxhash64("vector").alias("key"))
     queries = written(indexed.join(asked.select("key").distinct(), "key", "left_semi").select("key", "vector", "ids"), "queries")
-    postings = written(indexed.mapInArrow(listed(True, replicas, closure), f"list long, {VECTORS}"), "postings")
-    needed = lists_needed(queries, postings, graph, k, replicas, recall, trials)
+    postings = written(indexed.mapInArrow(listed(True, replicas, 1 + closure), f"list long, {VECTORS}"), "postings")
+    reach = measured_reach(queries, postings, graph, k, replicas, recall, trials)
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / block).alias("blocks"))
     cell = F.xxhash64("list", "block").alias("cell")
     stored = postings.join(blocks, "list").withColumn("block", F.pmod("key", "blocks")).select(cell, F.lit(False).alias("asks"), "key", "vector", "ids")
     asking = (
-        queries.mapInArrow(listed(False, lists, ratio, needed), f"list long, {VECTORS}").join(blocks, "list")
+        queries.mapInArrow(listed(False, reach.most, reach.ratio), f"list long, {VECTORS}").join(blocks, "list")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(cell, F.lit(True).alias("asks"), "key", "vector", F.array().cast("array<long>").alias("ids"))
     )
@@ -311,7 +347,7 @@ def nearest_vectors(
                     some = questions.slice(at, 512)
                     yield best(some["key"].to_numpy(), as_matrix(some["vector"].combine_chunks()).astype(np.float64), candidates, ids, k + 1)
 
-    asks = queries.count() * min(max(lists, needed), len(graph.centroids))
+    asks = queries.count() * reach.most
     found = asking.union(stored).repartition(tasks + asks // rows_per_task, "cell").mapInArrow(meet, "key long, vec_id long, score double")
     ranked = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("away"), "vec_id"))), 1, k + 1)
     answers = found.groupBy("key").agg(ranked.alias("near"))
