@@ -11,6 +11,10 @@ always do. A run is one row, dealt by its anchor, that holds six bytes a window.
 Before the shuffle a task settles what it can see itself: of equal windows in
 its batch only those of the smallest document go on, so a passage that a third
 of the corpus repeats costs one row a batch, not one a document.
+
+A line that many documents share can be the anchor of very many windows. Anchors
+with more windows than a task should hold are found by counting, and their
+windows travel one by one, each dealt by its own hash.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ GROUP_WORDS = 8
 RUN_BYTES = 6
 # Bytes of text whose windows a task holds at once; each needs about 25 times as much.
 SLICE_BYTES = 2_000_000
+# Windows that a task compares at once.
+HELD_WINDOWS = 500_000
+# Partitions of the shuffle; more would burden Spark's driver. Their size doesn't matter, as tasks work through them in order.
+MOST_PARTITIONS = 20_000
 INTERVALS = "doc_id long, version int, start long, stop long"
 
 
@@ -43,8 +51,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), F.col("text").cast("binary").alias("text"))
 
 
-def window_runs(texts: DataFrame, window: int) -> DataFrame:
-    """Runs of windows that may repeat, and (without hashes) intervals known to repeat."""
+def window_runs(texts: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
+    """Runs of windows that may repeat, and (without hashes) intervals known to repeat.
+
+    Windows of the anchors in ``crowded`` are runs of their own, with their hash
+    as anchor and no bytes in ``hashes``.
+    """
     groups = max(1, min(GROUP_WORDS, window))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,11 +79,14 @@ def window_runs(texts: DataFrame, window: int) -> DataFrame:
             new = np.ones(len(hashes), dtype=bool)
             new[1:] = (np.diff(place) != 1) | (np.diff(row) != 0) | np.diff(repeated)
             new[1:] |= ~repeated[1:] & (np.diff(anchors) != 0)
+            alone = ~repeated & np.isin(anchors, crowded)
+            new |= alone
+            anchors = np.where(alone, hashes, anchors)
             first = np.nonzero(new)[0]
             size = np.diff(np.append(first, len(hashes)))
             known = repeated[first]
-            data = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES].tobytes()
-            bounds = np.append(first, len(hashes)).astype(np.int32) * RUN_BYTES
+            data = hashes[~alone].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES].tobytes()
+            bounds = np.append(0, np.cumsum(np.where(alone[first], 0, size))).astype(np.int32) * RUN_BYTES
             packed = pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
             at = pa.array(row[first])
             yield pa.RecordBatch.from_arrays(
@@ -89,15 +104,49 @@ def window_runs(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(runs, f"{INTERVALS}, anchor long, hashes binary")
 
 
+def crowded_anchors(runs: DataFrame, most: int) -> np.ndarray:
+    """Anchors of more than ``most`` windows. All windows are counted, so there is at most one for each ``most`` of them."""
+    windows = runs.where(F.col("hashes").isNotNull()).groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("windows"))
+    return windows.where(F.col("windows") > most).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+
+
 def later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Intervals of window starts whose windows also start in a smaller document."""
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    known = table.filter(pa.compute.is_null(table["hashes"])).select(range(4))
-    yield from known.to_batches()
-    runs = table.filter(pa.compute.is_valid(table["hashes"])).combine_chunks()
+    """Intervals of window starts whose windows also start in a smaller document.
+
+    Runs come in order of anchor and doc_id. They are compared as soon as enough
+    anchors are complete, so a task never holds its whole partition.
+    """
+    held, windows = [], 0
+    owner = (None, None)
+    for batch in batches:
+        yield batch.filter(pa.compute.is_null(batch["hashes"])).select(range(4))
+        length = pa.compute.binary_length(batch["hashes"])
+        alone = batch.filter(pa.compute.equal(length, 0))
+        if alone.num_rows:
+            anchors, docs = alone["anchor"].to_numpy(), alone["doc_id"].to_numpy()
+            new = np.append(anchors[0] != owner[0], np.diff(anchors) != 0)
+            first = np.maximum.accumulate(np.where(new, np.arange(len(docs)), -1))
+            owners = np.where(first < 0, docs[0] if new[0] else owner[1], docs[first])
+            yield alone.filter(pa.array(docs > owners)).select(range(4))
+            owner = anchors[-1], owners[-1]
+        runs = batch.filter(pa.compute.greater(length, 0))
+        if not runs.num_rows:
+            continue
+        held.append(runs)
+        windows += pa.compute.sum(length).as_py() // RUN_BYTES
+        if windows > HELD_WINDOWS:
+            table = pa.Table.from_batches(held).combine_chunks()
+            anchors = table["anchor"].to_numpy()
+            complete = int(np.searchsorted(anchors, anchors[-1]))
+            yield from later_in_runs(table.slice(0, complete))
+            held = table.slice(complete).to_batches()
+            windows = pa.compute.sum(pa.compute.binary_length(table["hashes"].slice(complete))).as_py() // RUN_BYTES
+    if held:
+        yield from later_in_runs(pa.Table.from_batches(held))
+
+
+def later_in_runs(runs: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The same for all runs of some anchors."""
     if not runs.num_rows:
         return
     runs = runs.take(np.argsort(runs["doc_id"].to_numpy(), kind="stable")).combine_chunks()
@@ -126,16 +175,19 @@ def later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     ).to_batches()
 
 
-def repeated_intervals(docs: DataFrame, window: int = 50, task_bytes: int = 8_000_000) -> DataFrame:
+def repeated_intervals(docs: DataFrame, window: int = 50, task_bytes: int = 8_000_000, most_windows: int = 1_000_000) -> DataFrame:
     """doc_id, version and ``intervals`` of word positions that an earlier document already has.
 
     The intervals of a document are in order of their starts and may overlap.
+    Windows of an anchor that has more than ``most_windows`` are dealt one by one.
     Two different windows of 2**64 are taken as equal with a chance of one in
     2**64 a pair that meets in a task.
     """
     texts = keyed(docs)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    runs = window_runs(texts, window).repartition(max(1, math.ceil(total / task_bytes)), "anchor")
+    crowded = crowded_anchors(window_runs(texts, window, np.zeros(0, dtype=np.uint64)), most_windows)
+    partitions = min(max(1, math.ceil(total / task_bytes)), MOST_PARTITIONS)
+    runs = window_runs(texts, window, crowded).repartition(partitions, "anchor").sortWithinPartitions("anchor", "doc_id")
     found = runs.mapInArrow(later_windows, INTERVALS)
     interval = F.struct("start", (F.col("stop") + window - 1).alias("stop"))
     return found.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(interval)).alias("intervals"))

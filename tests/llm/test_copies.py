@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+
 from shopfloor.llm import repeated_passages, shingle_join
 from shopfloor.llm.components import connected_components
 from tests.llm.samples import by_id, documents
@@ -69,6 +72,60 @@ def test_repeated_passages_equal_brute_force(spark):
     assert removed > 500
 
 
+def shared_line(spark):
+    """Documents that all hold one line of eight words; some also share a passage around it."""
+    line = "all rights reserved by the owners of this"
+    texts = []
+    for doc in range(300):
+        own = [f"w{doc // 3 if doc % 5 == 0 else doc}x{i}" for i in range(100)]
+        texts.append((doc, " ".join(own[:50]) + f"\n{line}\n" + " ".join(own[50:])))
+    return spark.createDataFrame(texts, "doc_id long, text string")
+
+
+def covered(intervals) -> dict:
+    words: dict = {}
+    for row in intervals:
+        words.setdefault(row["doc_id"], set()).update(i for start, stop in row["intervals"] for i in range(start, stop))
+    return words
+
+
+def test_crowded_anchors_change_no_result(spark):
+    for docs in (documents(spark), shared_line(spark)):
+        together = covered(repeated_passages.repeated_intervals(docs).collect())
+        assert together
+        for most in (0, 20, 500):
+            assert covered(repeated_passages.repeated_intervals(docs, most_windows=most).collect()) == together
+
+
+def test_a_line_in_every_document_fills_no_task(spark):
+    texts = repeated_passages.keyed(shared_line(spark))
+
+    def windows_by_anchor(crowded):
+        runs = repeated_passages.window_runs(texts, 50, crowded).where("hashes is not null").selectExpr("anchor", "stop - start as n")
+        return sorted(row["n"] for row in runs.groupBy("anchor").sum("n").withColumnRenamed("sum(n)", "n").collect())
+
+    none = np.zeros(0, dtype=np.uint64)
+    assert windows_by_anchor(none)[-1] > 300
+    crowded = repeated_passages.crowded_anchors(repeated_passages.window_runs(texts, 50, none), 100)
+    after = windows_by_anchor(crowded)
+    assert after[-1] <= 100 and sum(after) == sum(windows_by_anchor(none))
+
+
+def test_runs_are_compared_alike_in_small_and_large_parts(spark, monkeypatch):
+    texts = repeated_passages.keyed(shared_line(spark)).repartition(20)
+    none = np.zeros(0, dtype=np.uint64)
+    crowded = repeated_passages.crowded_anchors(repeated_passages.window_runs(texts, 50, none), 200)
+    runs = repeated_passages.window_runs(texts, 50, crowded).toArrow().sort_by([("anchor", "ascending"), ("doc_id", "ascending")])
+
+    def starts(rows):
+        found = pa.Table.from_batches(repeated_passages.later_windows(runs.combine_chunks().to_batches(max_chunksize=rows))).to_pylist()
+        return {(row["doc_id"], place) for row in found for place in range(row["start"], row["stop"])}
+
+    whole = starts(1_000_000)
+    monkeypatch.setattr(repeated_passages, "HELD_WINDOWS", 40)
+    assert whole and starts(7) == whole
+
+
 def test_long_chains_become_one_component(spark):
     edges = spark.range(40).selectExpr("id * 7 % 41 as a", "(id + 1) * 7 % 41 as b")
     assert {(row["node"], row["component"]) for row in connected_components(edges).collect()} == {(i, 0) for i in range(41)}
