@@ -13,7 +13,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.plans import assortment, campaigns, drivers, estimates, lookups, maintenance, materialize, models, nightly, quality, repair, reports, revenue
+from shopfloor.plans import (
+    assortment,
+    campaigns,
+    controls,
+    drivers,
+    estimates,
+    lookups,
+    maintenance,
+    materialize,
+    models,
+    nightly,
+    quality,
+    reconciliation,
+    repair,
+    reports,
+    revenue,
+)
 from shopfloor.session import new_work_dir
 from shopfloor.sources import ingest
 from shopfloor.sources import tables as retail_tables
@@ -303,6 +319,19 @@ def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     return drivers.revenue_change_drivers(tables(spark, root))
 
 
+def revenue_report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.revenue_report_reconciliation(tables(spark, root))
+
+
+def city_population_history(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return maintenance.city_population_history(t.city, t.change_requests)
+
+
+def control_store_matching(spark: SparkSession, root: str) -> DataFrame:
+    return controls.control_store_matching(tables(spark, root))
+
+
 # Approximate answers and models
 
 

@@ -13,7 +13,7 @@ duplicates are found by an anti join on the unique ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.checks import is_blank, is_digits, parse_form_date
@@ -132,6 +132,25 @@ def update_populations(city: DataFrame, change_requests: DataFrame) -> tuple[Dat
     return updated, rejected
 
 
+def city_population_history(city: DataFrame, change_requests: DataFrame) -> DataFrame:
+    """Every population a city has had, with the submissions that brought and replaced it.
+
+    The valid changes apply one by one in order of seq. A change to the value
+    that a city already has starts no new row. ``from_seq`` is null for the value
+    stored in ``city`` and ``to_seq`` for the one that still holds, so the table
+    as it stood after submission s is the rows with from_seq null or at most s
+    and to_seq null or above s. A city's changes are sorted by one task, which holds one at a time.
+    """
+    changes = validate_population_changes(change_requests, city).where(F.col("reason").isNull())
+    values = city.select("city_name", "state", "population", F.lit(None).cast("bigint").alias("from_seq")).unionByName(
+        changes.select(F.col("city").alias("city_name"), "state", F.col("new_population").alias("population"), F.col("seq").cast("bigint").alias("from_seq"))
+    )
+    in_order = Window.partitionBy("city_name", "state").orderBy(F.col("from_seq").asc_nulls_first())
+    changed = F.col("from_seq").isNull() | ~F.col("population").eqNullSafe(F.lag("population").over(in_order))
+    stretches = values.withColumn("_changed", changed).where("_changed").drop("_changed")
+    return stretches.withColumn("to_seq", F.lead("from_seq").over(in_order))
+
+
 def rejected_form_requests(holiday: DataFrame, city: DataFrame, change_requests: DataFrame) -> DataFrame:
     """Every holiday or population submission that was not applied, with its form and reason."""
     _, holidays = add_holidays(holiday, change_requests)
