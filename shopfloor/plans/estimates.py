@@ -60,6 +60,28 @@ def _uniform(*columns) -> F.Column:
     return (F.pmod(F.xxhash64(*columns), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
 
 
+def first_of_each(rows: DataFrame, keys: list[str], order: list[str], highest: F.Column, wanted: str, part: int = 10_000) -> DataFrame:
+    """The first rows of each group of ``keys`` by the columns ``order``, as many as its column ``wanted`` says.
+
+    The first column of ``order`` must lie between 0 and ``highest``. Rows are
+    counted by ranges of it, of which there is one for every ``part`` wanted rows.
+    Ranges before the last wanted row are taken whole and only the one that holds
+    it is sorted, so no task sorts a whole group.
+    """
+    ranges = F.ceil(F.col(wanted) / part)
+    placed = rows.withColumn("_range", F.least(F.floor(F.col(order[0]) / highest * ranges), ranges))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(*keys, "_range", wanted).agg(F.count("*").alias("_rows"))
+    left = counts.withColumn("_left", F.col(wanted) - F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).where("_left > 0")
+    names = [*keys, "_range"]
+    found = left.select(*[F.col(name).alias(f"_of_{name}") for name in names], "_left", (F.col("_left") >= F.col("_rows")).alias("_all_of_it"))
+    matched = placed.join(found, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in names])
+    whole = matched.where("_all_of_it")
+    in_order = Window.partitionBy(*names).orderBy(*order)
+    cut = matched.where("NOT _all_of_it").withColumn("_rank", F.row_number().over(in_order)).where("_rank <= _left")
+    return whole.select(*rows.columns).unionByName(cut.select(*rows.columns))
+
+
 def sampled_category_revenue(t: RetailTables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Revenue per category and year estimated from a stratified sample of sales.
 
@@ -85,21 +107,22 @@ def sampled_category_revenue(t: RetailTables, fraction: float = 0.01, seed: int
         .withColumn("year", F.year("time_stamp").cast("int"))
         .withColumn("_value", value)
     )
-    # At most categories x years rows.
+    # One row for each year of a category.
     strata = rows.groupBy(stratum).agg(F.count("*").alias("_n"), F.sum("_value").alias("_all")).withColumn("_draws", F.ceil(fraction * F.col("_n")))
     chance = F.when(F.col("_draws") >= F.col("_n"), 1.0).otherwise(F.col("_draws") * F.col("_value") / F.col("_all"))
-    ranked = (
-        rows.join(F.broadcast(strata.withColumnRenamed("year", "_year")), (rows["year"].eqNullSafe(F.col("_year"))) & (rows["category_name"] == strata["category_name"]))
+    # Rows are drawn by smallest order; those far beyond the last one drawn need no comparing.
+    highest = 2 + 40 / F.col("_draws")
+    candidates = (
+        rows.join(t.broadcast_if_small(strata.withColumnRenamed("year", "_year"), "category"), (rows["year"].eqNullSafe(F.col("_year"))) & (rows["category_name"] == strata["category_name"]))
         .drop(strata["category_name"], "_year")
         .withColumn("_chance", chance)
         .withColumn("_order", _uniform(F.lit(seed), "_file", "_row", "category_name") / F.col("_chance"))
-        # The rows of smallest order are drawn; those far beyond the last one need no sorting.
-        .where(F.col("_order") < 2 + 40 / F.col("_draws"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*stratum).orderBy("_order", "_file", "_row")))
-        .where(F.col("_rank") <= F.col("_draws"))
+        .where(F.col("_order") < highest)
         .withColumn("_weight", 1 / F.least(F.col("_chance"), F.lit(1.0)))
     )
-    drawn = t.spark.read.parquet(write_snapshot(ranked, new_work_dir(t.spark, "sampled-sales")))
+    kept = t.spark.read.parquet(write_snapshot(candidates, new_work_dir(t.spark, "sample-candidates")))
+    first = first_of_each(kept, stratum, ["_order", "_file", "_row"], highest, "_draws")
+    drawn = t.spark.read.parquet(write_snapshot(first, new_work_dir(t.spark, "sampled-sales")))
     sampled = drawn.groupBy(stratum).agg(
         F.count("*").alias("sampled_rows"), (F.first("_all") / F.sum(F.col("_value") * F.col("_weight"))).alias("_scale"), F.max(F.col("_draws") >= F.col("_n")).alias("_whole")
     )

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from shopfloor.plans import estimates
 from shopfloor.sources.tables import RetailTables
@@ -103,3 +105,17 @@ def test_one_percent_sample_is_close_in_large_groups(t, root):
                 total += 1
                 close += abs(r.est_revenue - exact[r.category_name, r.year].est_revenue) <= exact[r.category_name, r.year].est_revenue / 10
     assert total == 0 or close >= 0.95 * total
+
+
+def test_first_rows_of_each_group_equal_those_of_a_full_sort(spark):
+    rows = spark.range(6000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 7 = 0 THEN 'b' ELSE 'a' END AS g",
+        "pmod(xxhash64(id div 2), 1000) / 400.0D AS place",
+        "id",
+    ).selectExpr("*", "CASE WHEN g = 'a' THEN 1234L WHEN g = 'b' THEN 100000L ELSE 1L END AS wanted")
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("place", "id")))
+    expected = {row["id"] for row in ranked.where("rank <= wanted").collect()}
+    for part in (10_000, 100, 7):
+        first = estimates.first_of_each(rows, ["g"], ["place", "id"], F.lit(2.5), "wanted", part)
+        found = [row["id"] for row in first.collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
