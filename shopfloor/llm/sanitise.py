@@ -12,14 +12,15 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import types as T
 
-from shopfloor.llm.texts import batch_of, ddl, rebuilt
+from shopfloor.llm.texts import batch_of, by_size, ddl, rebuilt
 from shopfloor.llm.work_tables import written
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -101,7 +102,7 @@ def per_text(docs: DataFrame, fields: list[tuple[str, str]], function) -> DataFr
     out = [("doc_id", "long"), ("version", "long"), *fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(by_size(b) for b in batches):
             rows = []
             for doc, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 rows += [(doc, version, *row) for row in function(text.as_py() or b"")]
@@ -260,6 +261,14 @@ def without_personal_data(docs: DataFrame, threshold: float = 0.95, support: int
     """The same table with personal data and revealing words masked in its texts."""
     spans = find_personal_data(docs, threshold, support).withColumn("spans", all_spans()).where(F.size("spans") > 0)
     spans = spans.select("doc_id", "version", "spans").dropDuplicates(["doc_id", "version"])
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("of"))
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*others).alias("row"), "text", F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("of"))
     joined = rows.join(spans, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("version")), "left")
-    return rebuilt(joined, docs.columns, F.udf(mask, StringType(), useArrow=False)(F.col("row.text"), F.col("spans")))
+    schema = T.StructType([T.StructField("row", T.StructType([docs.schema[c] for c in others])), T.StructField("masked", T.StringType())])
+
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(by_size(b) for b in batches):
+            texts = [mask(text.as_py(), found.as_py()) for text, found in zip(batch.column(1), batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=schema.names)
+
+    return rebuilt(joined.select("row", "text", "spans").mapInArrow(masked, schema), docs.columns, F.col("masked"))
