@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shopfloor.llm import repeated_passages, shingle_join
 from shopfloor.llm.components import connected_components
@@ -135,3 +136,13 @@ def test_empty_tables(spark):
     none = documents(spark).limit(0)
     assert shingle_join.jaccard_components(none).count() == 0
     assert repeated_passages.without_repeats(none).count() == 0
+
+
+def test_only_documents_that_share_enough_blocks_are_compared(spark):
+    """Copies share most blocks; a common line connects documents but gives none of them a partner."""
+    line = "all rights reserved by the owners of this"
+    texts = [(doc, " ".join(f"w{doc // 2 if doc < 4 else doc}x{i}" for i in range(200)) + f" {line}") for doc in range(60)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = shingle_join.candidate_edges(table, 4, 85, np.zeros(shingle_join.COUNTERS, dtype=bool), 3).where("b is null")
+    sharing = rows.groupBy("a").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
+    assert {row["a"] for row in sharing.where("shared >= needed").collect()} == {0, 1, 2, 3}
