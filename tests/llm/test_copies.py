@@ -146,3 +146,10 @@ def test_only_documents_that_share_enough_blocks_are_compared(spark):
     rows = shingle_join.candidate_edges(table, 4, 85, np.zeros(shingle_join.COUNTERS, dtype=bool), 3).where("b is null")
     sharing = rows.groupBy("a").agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
     assert {row["a"] for row in sharing.where("shared >= needed").collect()} == {0, 1, 2, 3}
+
+
+def test_n_grams_of_large_groups_are_spread_once(spark):
+    sets = [(doc, np.array([1, 2, 3, 10 * doc + 4], dtype="<u8").tobytes()) for doc in range(3)]
+    tied = shingle_join.rarest_shared(spark.createDataFrame(sets, "doc_id long, shingles binary"), 75)
+    assert {(row["a"], row["b"]) for row in tied.collect()} == {(0, 0), (1, 0), (2, 0)}
+    assert tied._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
