@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -74,3 +75,12 @@ def test_distance_ratio_leaves_out_lists_that_hold_nothing_near():
     assert Reach.cheapest(places, questions, ratios, recall=1.0) == Reach(4, 1.15)
     # With three quarters to find, two lists are enough for the second.
     assert Reach.cheapest(places, questions, ratios, recall=0.7) == Reach(2, 1.05)
+
+
+def test_graph_keeps_only_the_nearest_of_all_distances():
+    centroids = np.random.default_rng(15).normal(size=(3000, 9)).astype(np.float32)
+    tracemalloc.start()
+    CentroidGraph.build(centroids, 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 3000 * 8 * 0.7
