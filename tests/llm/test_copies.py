@@ -148,6 +148,16 @@ def test_only_documents_that_share_enough_blocks_are_compared(spark):
     assert {row["a"] for row in sharing.where("shared >= needed").collect()} == {0, 1, 2, 3}
 
 
+def test_shared_keys_are_told_once_for_each_document(spark):
+    texts = [(doc, " ".join(f"w{doc // 4}x{i}" for i in range(300)) + f" own{doc}") for doc in range(40)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("text"))
+    none = np.zeros(shingle_join.COUNTERS, dtype=bool)
+    told = [sorted(map(tuple, shingle_join.candidate_edges(table, 4, 85, none, tasks).where("b is null").collect())) for tasks in (2, 30)]
+    for rows in told:
+        assert [row[0] for row in rows] == list(range(40))
+        assert all(shared >= needed for _, _, shared, needed in rows)
+
+
 def test_n_grams_of_large_groups_are_spread_once(spark):
     sets = [(doc, np.array([1, 2, 3, 10 * doc + 4], dtype="<u8").tobytes()) for doc in range(3)]
     tied = shingle_join.rarest_shared(spark.createDataFrame(sets, "doc_id long, shingles binary"), 75)
