@@ -156,10 +156,9 @@ def discount_calendar_coverage(t: RetailTables) -> DataFrame:
     discount). One row per product and month with a sale or discount day;
     rows without a day or naming an unknown product are left out.
 
-    Sales and discounts are stacked into one set of (pid, day) flags and
-    reduced by a single aggregation, partially applied before the shuffle,
-    so each side is shuffled once, keyed by product and day, which spreads a
-    hot product over all its days.
+    Sales and discounts are stacked into one set of (pid, day) flags. On large
+    tables they are dealt by product and month, which spreads a hot product
+    over its months and serves both aggregations with one shuffle.
     """
     known = t.product.select("pid")
     sold = (
@@ -178,9 +177,10 @@ def discount_calendar_coverage(t: RetailTables) -> DataFrame:
             F.coalesce(F.col("dis_price") > 0, F.lit(False)).alias("_pos"),
         )
     )
+    stacked = sold.unionByName(offered).withColumn("month", F.trunc("time_stamp", "month"))
     days = (
-        sold.unionByName(offered)
-        .groupBy("pid", "time_stamp")
+        t.dealt(stacked, ["pid", "month"], "sale", "have_discount")
+        .groupBy("pid", "month", "time_stamp")
         .agg(F.bool_or("_sold").alias("_sold"), F.bool_or("_disc").alias("_disc"), F.bool_or("_pos").alias("_pos"))
     )
     calendar = t.broadcast_if_small(
@@ -189,7 +189,7 @@ def discount_calendar_coverage(t: RetailTables) -> DataFrame:
     flagged = days.join(calendar, "time_stamp", "left").withColumn(
         "_charge", F.col("_pos") & F.col("_in_calendar").isNotNull()
     )
-    return flagged.groupBy("pid", F.trunc("time_stamp", "month").alias("month")).agg(
+    return flagged.groupBy("pid", "month").agg(
         F.count_if("_disc").alias("discount_days"),
         F.count_if("_charge").alias("chargeable_discount_days"),
         F.count_if("_sold").alias("sale_days"),

@@ -8,7 +8,8 @@ import shutil
 import time
 
 from shopfloor import schemas
-from shopfloor.sources import ingest
+from shopfloor.plans import quality, revenue
+from shopfloor.sources import ingest, tables
 from shopfloor.sources.sinks import write_partitioned_by_month, write_snapshot
 from shopfloor.sources.tables import RetailTables
 
@@ -48,3 +49,26 @@ def test_a_replaced_table_is_never_taken_as_small(spark, data_dir):
     t = RetailTables(spark, os.path.join(data_dir, "sf0.001"))
     assert t.is_small("assign_to")
     assert not t.replace(assign_to=t.assign_to).is_small("assign_to")
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
+    """The same rows either way, with as many tasks as the sales need."""
+    root = str(tmp_path)
+    day = "date_add(date'2021-01-01', cast(id % 90 as int)) as time_stamp"
+    made = {
+        "sale": spark.range(600).selectExpr("id % 7 as store_number", "id % 40 as pid", day, "1 as quantity"),
+        "have_discount": spark.range(200).selectExpr("id % 50 as pid", day, "id % 3 as dis_price"),
+        "product": spark.range(45).selectExpr("id as pid", "concat('p', id) as product_name", "5 as retail_price"),
+        "sale_date": spark.range(60).selectExpr(day),
+        "assign_to": spark.range(30).selectExpr("id as pid", "if(id % 2 = 0, 'Chairs', 'Tables') as category_name"),
+        "category": spark.createDataFrame([("Chairs",), ("Tables",)], "category_name string"),
+    }
+    for name, rows in made.items():
+        declared = schemas.RETAIL_TABLES[name]
+        rows.select(*[rows[f.name].cast(f.dataType) for f in declared.fields]).write.parquet(f"{root}/{name}.parquet")
+    jobs = (revenue.store_assortment, quality.discount_calendar_coverage)
+    whole = [sorted(map(str, job(RetailTables(spark, root)).collect())) for job in jobs]
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    t = RetailTables(spark, root)
+    assert t.dealt(t.sale, ["store_number", "pid"], "sale").rdd.getNumPartitions() == 12
+    assert all(whole) and [sorted(map(str, job(t).collect())) for job in jobs] == whole
