@@ -331,7 +331,8 @@ def store_assortment(t: RetailTables) -> DataFrame:
     small aggregations then count products and categories. A null pid is no
     product.
     """
-    sold = t.sale.select("store_number", F.year("time_stamp").alias("year"), "pid").distinct()
+    sales = t.sale.select("store_number", F.year("time_stamp").alias("year"), "pid")
+    sold = t.dealt(sales, ["store_number", "pid"], "sale").distinct()
     categories_of = t.broadcast_if_small(
         membership(t).groupBy("pid").agg(F.sort_array(F.collect_list("category_name")).alias("_categories")),
         "assign_to",
