@@ -7,8 +7,10 @@ import os
 import shutil
 import time
 
+from pyspark.sql import functions as F
+
 from shopfloor import schemas
-from shopfloor.plans import quality, revenue
+from shopfloor.plans import assortment, models, quality, revenue
 from shopfloor.sources import ingest, tables
 from shopfloor.sources.sinks import write_partitioned_by_month, write_snapshot
 from shopfloor.sources.tables import RetailTables
@@ -51,9 +53,7 @@ def test_a_replaced_table_is_never_taken_as_small(spark, data_dir):
     assert not t.replace(assign_to=t.assign_to).is_small("assign_to")
 
 
-def test_large_tables_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
-    """The same rows either way, with as many tasks as the sales need."""
-    root = str(tmp_path)
+def write_small_tables(spark, root):
     day = "date_add(date'2021-01-01', cast(id % 90 as int)) as time_stamp"
     made = {
         "sale": spark.range(600).selectExpr("id % 7 as store_number", "id % 40 as pid", day, "1 as quantity"),
@@ -62,13 +62,34 @@ def test_large_tables_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
         "sale_date": spark.range(60).selectExpr(day),
         "assign_to": spark.range(30).selectExpr("id as pid", "if(id % 2 = 0, 'Chairs', 'Tables') as category_name"),
         "category": spark.createDataFrame([("Chairs",), ("Tables",)], "category_name string"),
+        "store": spark.range(7).selectExpr("id as store_number"),
+        "holiday": spark.range(1).selectExpr("date'2021-02-15' as time_stamp"),
     }
     for name, rows in made.items():
         declared = schemas.RETAIL_TABLES[name]
-        rows.select(*[rows[f.name].cast(f.dataType) for f in declared.fields]).write.parquet(f"{root}/{name}.parquet")
+        columns = [(rows[f.name] if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared.fields]
+        rows.select(*columns).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
+    """The same rows either way, with as many tasks as the sales need."""
+    root = str(tmp_path)
+    write_small_tables(spark, root)
     jobs = (revenue.store_assortment, quality.discount_calendar_coverage)
     whole = [sorted(map(str, job(RetailTables(spark, root)).collect())) for job in jobs]
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
     t = RetailTables(spark, root)
     assert t.dealt(t.sale, ["store_number", "pid"], "sale").rdd.getNumPartitions() == 12
     assert all(whole) and [sorted(map(str, job(t).collect())) for job in jobs] == whole
+
+
+def test_models_deal_the_sales_they_add_up_by_store_and_product(spark, tmp_path, monkeypatch):
+    write_small_tables(spark, str(tmp_path))
+    dealt = []
+    deal = RetailTables.dealt
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(RetailTables, "dealt", lambda t, df, keys, *bounds: dealt.append(keys) or deal(t, df, keys, *bounds))
+    t = RetailTables(spark, str(tmp_path))
+    assert models.weekly_demand_forecast(t).count() == 7 * 2 * 4
+    assert assortment.store_assortment_suggestions(t, k=2, groups=2).columns[:2] == ["store_number", "position"]
+    assert dealt == [["store_number", "pid"]] * 2
