@@ -72,7 +72,9 @@ def read_change_request_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def write_priced_sales(t: RetailTables, path: str) -> str:
     """Materialise priced sales partitioned by year and month, for reuse by many reports."""
-    write_partitioned_by_month(priced_sales(t.sale, t.product, t.have_discount, t.sale_date), path)
+    priced = priced_sales(t.sale, t.product, t.have_discount, t.sale_date, by_product=not t.is_small("product"))
+    # The revenue is there as a decimal already.
+    write_partitioned_by_month(priced.drop("revenue_cents"), path)
     return path
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.aggregates import pivot_complete, rank_leaders, rank_within_groups, top_and_bottom
+from shopfloor.operators.pricing import price_sales_positive
 
 
 def skewed_rows(n: int = 3000, seed: int = 5):
@@ -62,3 +64,25 @@ def test_top_and_bottom_breaks_ties_by_key_and_overlaps(spark):
     assert got == [(0, 5), (1, 5), (3, 1), (5, None)]
     everything = sorted(tuple(r) for r in top_and_bottom(df, "v", "k", 10).collect())
     assert everything == sorted(rows)
+
+
+def test_pricing_by_product_gives_the_same_rows(spark):
+    days = [dt.date(2021, 3, 1), dt.date(2021, 3, 2), dt.date(2021, 3, 3)]
+    sale = spark.createDataFrame(
+        [(1, pid, day, q) for pid in (1, 2, 3, None) for day in (*days, None) for q in (1, 1, None)],
+        "store_number long, pid long, time_stamp date, quantity int",
+    )
+    product = spark.range(1, 3).selectExpr("id as pid", "cast(10 * id as decimal(10,2)) as retail_price", "array('a', 'b') as names")
+    # Repeated rows, one without a price, one of 0, one without a day, one on a day outside the calendar.
+    rows = [(1, days[0], "4"), (1, days[0], "4"), (1, days[0], None), (1, days[1], "0"), (2, None, "3"), (2, days[2], "5"), (None, days[0], "1")]
+    discounts = spark.createDataFrame(rows, "pid long, time_stamp date, price string").selectExpr(
+        "pid", "time_stamp", "cast(price as decimal(10,2)) as dis_price"
+    )
+    calendar = spark.createDataFrame([(day,) for day in days[:2]], "time_stamp date")
+    expected = sorted(map(str, price_sales_positive(sale, product, discounts, calendar).collect()))
+    assert len(expected) == 2 * 4 * 3 + 2 * 3
+    assert sorted(map(str, price_sales_positive(sale, product, discounts, calendar, by_product=True).collect())) == expected
+    for by_product in (False, True):
+        kept = price_sales_positive(sale, product, discounts, calendar, by_product, keep=["names"])
+        assert sorted(map(str, kept.drop("names").collect())) == expected
+        assert {tuple(r.names) for r in kept.select("names").collect()} == {("a", "b")}
