@@ -14,6 +14,7 @@ batch per key, found with a partially aggregated ``max_by``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from pyspark.sql import types as T
 from shopfloor.sources.sinks import SUCCESS_MARKER
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
     """Write one micro-batch's rows as a new attempt folder of batch ``batch_id``."""
     path = f"{folder.rstrip('/')}/batch={batch_id:012d}/run={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -59,7 +60,7 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     if not chosen:
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     # One scan over the chosen attempt folders; the batch id is read back from each file's path.
-    rows = spark.read.schema(schema).parquet(*[path for _, path in chosen])
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*[path for _, path in chosen])
     return rows.select(
         *[field.name for field in schema.fields],
         F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("long").alias("batch_id"),

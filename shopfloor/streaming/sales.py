@@ -50,6 +50,7 @@ CAMPAIGN_UNITS = T.StructType(
     ]
 )
 QUARANTINED_SALE = T.StructType([*SALE.fields, T.StructField("reason", T.StringType())])
+ROUTED_SALE = T.StructType([*QUARANTINED_SALE.fields, T.StructField("outcome", T.StringType())])
 
 
 def sale_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -149,18 +150,16 @@ def routed_sales(t: RetailTables, sales: DataFrame) -> DataFrame:
 
 
 def run_sale_quarantine_stream(t: RetailTables, sales: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Route every arriving sale to ``<out_dir>/sales`` or ``<out_dir>/quarantine``."""
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/sales", batch_id)
-        write_batch(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
-        batch.unpersist()
+    """Route every arriving sale to a folder ``outcome=accepted`` or ``outcome=rejected`` of its batch.
 
+    One write does both, so a batch is joined once and never held.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     query = (
         routed_sales(t, sales)
+        .withColumn("outcome", outcome)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(commit)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id, ["outcome"]))
         .trigger(availableNow=True)
         .start()
     )
@@ -168,6 +167,7 @@ def run_sale_quarantine_stream(t: RetailTables, sales: DataFrame, out_dir: str,
 
 
 def read_routed(spark: SparkSession, out_dir: str, quarantined: bool = True) -> DataFrame:
+    rows = read_batches(spark, out_dir, ROUTED_SALE)
     if quarantined:
-        return read_batches(spark, f"{out_dir}/quarantine", QUARANTINED_SALE).drop("batch_id")
-    return read_batches(spark, f"{out_dir}/sales", SALE).drop("batch_id")
+        return rows.where(F.col("outcome") == "rejected").select(*QUARANTINED_SALE.fieldNames())
+    return rows.where(F.col("outcome") == "accepted").select(*SALE.fieldNames())

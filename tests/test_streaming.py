@@ -74,6 +74,18 @@ def test_quarantine_stream_routes_every_row_once(spark, scratch):
     assert sorted(tuple(r) for r in streams.read_routed(spark, out, quarantined=False).collect()) == sorted(SALE)
 
 
+def test_quarantine_stream_writes_each_batch_once(spark, scratch):
+    from shopfloor.streaming.batches import committed_batches
+    from tests.fixture import SALE
+
+    # A made-up sale of an unknown store.
+    t = fixture_tables(spark, sale=[*SALE, (99, 1, SALE[0][2], 1)])
+    arrive(t.sale, f"{scratch}/in", 1)
+    streams.run_sale_quarantine_stream(t, streams.sale_stream(spark, f"{scratch}/in/*"), f"{scratch}/out", f"{scratch}/ckpt")
+    ((_, written),) = committed_batches(spark, f"{scratch}/out")
+    assert spark.read.parquet(written).count() == len(SALE) + 1
+
+
 def test_change_request_stream_matches_batch_even_when_low_seqs_arrive_late(spark, scratch):
     t = fixture_tables(spark)
     landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
