@@ -305,13 +305,17 @@ ROLLUP_LEVELS = {0: "state_category_year", 1: "state_category", 3: "state", 7: "
 
 def revenue_rollup(t: RetailTables) -> DataFrame:
     """Revenue by state, category and year with every subtotal level and a grand total."""
-    priced = store_priced_sales(t).join(t.store.select("store_number", "state"), "store_number")
-    per_product = priced.groupBy("state", "pid", F.year("time_stamp").alias("year")).agg(
-        F.sum("revenue_cents").alias("revenue_cents")
-    )
-    members = membership(t)
+    names = membership(t).groupBy("pid").agg(F.collect_list("category_name").alias("_categories"))
+    listed = t.product.join(t.broadcast_if_small(names, "assign_to"), "pid")
+    products = t.hinted(listed, "product", "assign_to")
+    priced = price_sales_positive(t.sale, products, t.have_discount, t.sale_date, keep=["_categories"])
+    facts = priced.join(t.store.select("store_number", "state"), "store_number").select(
+        "state", F.year("time_stamp").alias("year"), "revenue_cents", F.explode("_categories").alias("category_name")
+    )
+    # Tasks add up their own sales first, so one row per state, category and year is shuffled and not one per product.
     rolled = (
-        per_product.join(members, "pid")
+        facts.groupBy("state", "category_name", "year")
+        .agg(F.sum("revenue_cents").alias("revenue_cents"))
         .rollup("state", "category_name", "year")
         .agg(sum_revenue().alias("revenue"), F.grouping_id().alias("_gid"))
     )

@@ -102,3 +102,25 @@ def test_lookup_above_the_row_bound_is_shuffled_not_broadcast(spark, root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in text
+
+
+def test_large_lookups_cost_one_shuffle_of_the_sales_each(spark, root):
+    from shopfloor.operators.pricing import priced_sales
+    from shopfloor.plans import revenue
+    from shopfloor.sources.tables import RetailTables
+
+    small, large = RetailTables(spark, root), RetailTables(spark, root, broadcast_max_rows=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rollup = revenue.revenue_rollup(large)
+        text = plan_text(rollup)
+        by_product = plan_text(priced_sales(large.sale, large.product, large.have_discount, large.sale_date, by_product=True))
+        assert sorted(map(str, rollup.collect())) == sorted(map(str, revenue.revenue_rollup(small).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Sales aren't dealt again by state, product and year, and products are hashed, not sorted.
+    assert not re.search(r"hashpartitioning\(state#\d+, pid#", text)
+    assert "ShuffledHashJoin" in text
+    # Sales are dealt by product alone, not once more by product and day.
+    assert "hashpartitioning(pid#" in by_product
+    assert not re.search(r"hashpartitioning\(pid#\d+L, time_stamp#", by_product)
