@@ -124,3 +124,13 @@ def test_large_lookups_cost_one_shuffle_of_the_sales_each(spark, root):
     # Sales are dealt by product alone, not once more by product and day.
     assert "hashpartitioning(pid#" in by_product
     assert not re.search(r"hashpartitioning\(pid#\d+L, time_stamp#", by_product)
+
+
+def test_segment_profiles_dont_deal_sales_by_store_and_product(spark, root):
+    from shopfloor.plans import models
+    from shopfloor.sources.tables import RetailTables
+
+    t = RetailTables(spark, root)
+    segments = t.store.selectExpr("store_number", "1 as segment", "1.0 as revenue", "1.0 as restaurant", "0.0 as snack_bar", "0.0 as childcare")
+    text = plan_text(models.store_segment_profiles(t, segments))
+    assert not re.search(r"hashpartitioning\(store_number#\d+L, pid#", text)
