@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.schemas import SALE
+from shopfloor.session import session_settings
 from shopfloor.sources.tables import check_schema
 
 SALE_COLUMNS = [field.name for field in SALE.fields]
 # The file source skips files this much older than the newest one it has seen;
 # files moved in late keep their old time and must load all the same.
 ANY_AGE = "36500d"
+# Months that a loading task keeps a file open for. It needn't sort its rows by month for them, which would hold
+# all of them in memory; only rows of further months are sorted.
+OPEN_MONTHS = 240
 
 
 @dataclass(frozen=True)
@@ -100,7 +104,7 @@ def load_new_sale_files(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = reader.load(landing).select(*SALE_COLUMNS)
-    query = (
+    loading = (
         stream.withColumn("year", F.year("time_stamp"))
         .withColumn("month", F.month("time_stamp"))
         .writeStream.format("parquet")
@@ -109,6 +113,6 @@ def load_new_sale_files(
         .partitionBy("year", "month")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_MONTHS)}):
+        loading.start().awaitTermination()

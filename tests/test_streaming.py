@@ -6,8 +6,10 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shopfloor.plans import maintenance, reports, revenue
+from shopfloor.sources import ingest
 from shopfloor.streaming import change_requests as change_stream
 from shopfloor.streaming import sales as streams
 from tests.fixture import fixture_tables
@@ -25,6 +27,34 @@ def arrive(df, landing: str, parts: int) -> None:
         df.where(F.pmod(day, F.lit(parts)) == parts - 1 - i).write.parquet(f"{landing}/wave_{i}")
 
 
+@pytest.fixture()
+def settings_at_start(spark, monkeypatch):
+    """Gives a function of a setting's name; it returns a list that gets the setting's value whenever a stream starts."""
+
+    def watch(name: str) -> list:
+        values, start = [], DataStreamWriter.start
+
+        def watched(self, *args, **options):
+            values.append(spark.conf.get(name))
+            return start(self, *args, **options)
+
+        monkeypatch.setattr(DataStreamWriter, "start", watched)
+        return values
+
+    return watch
+
+
+def test_loading_keeps_a_file_open_for_each_month(spark, scratch, settings_at_start):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(name), settings_at_start(name)
+    sale = fixture_tables(spark).sale
+    arrive(sale, f"{scratch}/in", 2)
+    ingest.load_new_sale_files(spark, f"{scratch}/in/*", f"{scratch}/table", f"{scratch}/ckpt")
+    assert during == [str(ingest.OPEN_MONTHS)]
+    assert spark.conf.get(name) == before
+    assert sorted(ingest.read_sales_table(spark, f"{scratch}/table").collect()) == sorted(sale.collect())
+
+
 def test_store_revenue_stream_equals_batch(spark, scratch):
     t = fixture_tables(spark)
     landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
