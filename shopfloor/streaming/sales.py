@@ -23,6 +23,7 @@ from shopfloor.functions.pricing import sum_revenue
 from shopfloor.operators.joins import campaign_days, membership
 from shopfloor.operators.pricing import price_sales_positive
 from shopfloor.schemas import REVENUE, SALE
+from shopfloor.session import session_settings
 from shopfloor.sources.ingest import ANY_AGE, null_reason
 from shopfloor.sources.tables import RetailTables
 from shopfloor.streaming.batches import read_batches, read_latest_per_key, write_batch
@@ -83,7 +84,9 @@ def store_revenue_updates(t: RetailTables, sales: DataFrame) -> DataFrame:
 
 
 def run_store_revenue_stream(t: RetailTables, sales: DataFrame, out_dir: str, checkpoint: str) -> None:
-    _run_update(store_revenue_updates(t, sales), out_dir, checkpoint)
+    # Sales that were shuffled to their products stay there for the discounts, which are matched by product and day.
+    with session_settings(t.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        _run_update(store_revenue_updates(t, sales), out_dir, checkpoint)
 
 
 def read_store_revenue(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -69,6 +69,16 @@ def test_store_revenue_stream_equals_batch(spark, scratch):
     assert got == expected
 
 
+def test_store_revenue_stream_deals_sales_once(spark, scratch, settings_at_start):
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before, during = spark.conf.get(name), settings_at_start(name)
+    t = fixture_tables(spark)
+    arrive(t.sale, f"{scratch}/in", 1)
+    streams.run_store_revenue_stream(t, streams.sale_stream(spark, f"{scratch}/in/*"), f"{scratch}/out", f"{scratch}/ckpt")
+    assert during == ["false"]
+    assert spark.conf.get(name) == before
+
+
 def test_category_units_and_campaign_streams_equal_batch(spark, scratch):
     t = fixture_tables(spark)
     landing = f"{scratch}/in"
