@@ -113,8 +113,9 @@ def read_category_day_units(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def campaign_units_updates(t: RetailTables, sales: DataFrame) -> DataFrame:
     """Discounted units per known product on and off campaign days, from a sale stream."""
-    known = sales.join(t.product.select("pid"), "pid", "left_semi")
-    discounted = known.join(t.have_discount.select("pid", "time_stamp"), ["pid", "time_stamp"])
+    # Only sales with a discount are looked up among the products. (Spark would move a semi join before the other join.)
+    matched = sales.join(t.have_discount.select("pid", "time_stamp"), ["pid", "time_stamp"])
+    discounted = matched.join(t.hinted(t.product.select("pid").distinct(), "product"), "pid")
     days = campaign_days(t.have_camp, t.sale_date).select("time_stamp", F.lit(True).alias("_campaign"))
     flagged = discounted.join(t.broadcast_if_small(days, "have_camp"), "time_stamp", "left")
     per_product = flagged.groupBy(F.col("pid").alias("product_id")).agg(

@@ -79,6 +79,16 @@ def test_store_revenue_stream_deals_sales_once(spark, scratch, settings_at_start
     assert spark.conf.get(name) == before
 
 
+def test_campaign_units_look_up_only_discounted_sales(spark):
+    t = fixture_tables(spark)
+    plan = streams.campaign_units_updates(t, t.sale)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    # The plan lists later joins first; the one by product and day comes before the one by product alone.
+    by_day = next(i for i, line in enumerate(joins) if "pid#" in line and "time_stamp#" in line)
+    by_product = next(i for i, line in enumerate(joins) if "pid#" in line and "time_stamp#" not in line)
+    assert by_product < by_day
+
+
 def test_category_units_and_campaign_streams_equal_batch(spark, scratch):
     t = fixture_tables(spark)
     landing = f"{scratch}/in"
