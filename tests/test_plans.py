@@ -134,3 +134,18 @@ def test_segment_profiles_dont_deal_sales_by_store_and_product(spark, root):
     segments = t.store.selectExpr("store_number", "1 as segment", "1.0 as revenue", "1.0 as restaurant", "0.0 as snack_bar", "0.0 as childcare")
     text = plan_text(models.store_segment_profiles(t, segments))
     assert not re.search(r"hashpartitioning\(store_number#\d+L, pid#", text)
+
+
+def test_forecast_deals_priced_sales_by_product_once(spark, root):
+    from shopfloor.plans import models
+    from shopfloor.sources.tables import RetailTables
+
+    large = RetailTables(spark, root, broadcast_max_rows=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(models.weekly_demand_forecast(large))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Priced sales are dealt by product once, for the product table and the categories alike.
+    sold = re.search(r"hashpartitioning\(pid#(\d+)L, time_stamp#", text).group(1)
+    assert len(re.findall(rf"hashpartitioning\(pid#{sold}L, \d", text)) == 1
